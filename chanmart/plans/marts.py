@@ -7,7 +7,7 @@ DataFrame. Nothing is collected: the caller decides whether to write, count or s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanmart.operators import dimensions, facts, quality, reports, staging
+from chanmart.operators import dimensions, facts, ingest, quality, reports, staging
 from chanmart.session import read_table
 
 
@@ -158,6 +158,11 @@ def media_paths(spark: SparkSession, root: str, photo_dir: str = reports.PHOTO_D
     return reports.media_paths(staged(spark, root), photo_dir)
 
 
+def lake_file_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channel of each '.json' lake file, from its file name."""
+    return ingest.lake_file_channels(read_table(spark, root, "lake_files"))
+
+
 def duplicate_raw_loads(spark: SparkSession, root: str) -> DataFrame:
     """Messages loaded more than once."""
     return reports.duplicate_raw_loads(raw_messages(spark, root))
