@@ -255,6 +255,10 @@ SELECT channel_name, max(message_id) AS message_id, count(*) AS copies, min(id)
        max(id) AS last_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM raw_messages GROUP BY channel_name, raw_data HAVING count(*) > 1"""
 
+LAKE_FILE_CHANNELS = """
+SELECT file_path, replace(regexp_extract(file_path, '[^/]*$'), '.json', '') AS channel_name
+FROM lake_files WHERE file_path LIKE '%.json'"""
+
 APPROX_DAILY_EXACT = _with(STAGED, DAILY) + """
 SELECT date_key, total_messages, CAST(active_channels AS DOUBLE) AS approx_active_channels,
        CAST(active_senders AS DOUBLE) AS approx_active_senders FROM daily"""
