@@ -8,7 +8,7 @@ DataFrame. Nothing is collected: the caller decides whether to write, count or s
 from pyspark.sql import DataFrame, SparkSession
 
 from chanmart.operators import dimensions, facts, ingest, quality, reports, staging
-from chanmart.session import read_table
+from chanmart.session import broadcast_if_small, read_table
 
 
 def raw_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +65,10 @@ def channel_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def _fact(spark: SparkSession, root: str, keep: tuple = (), scoped: bool = False) -> DataFrame:
     rows = staged(spark, root, keep)
-    channels = dimensions.dim_channels(staging.stage_messages(raw_messages(spark, root)))
-    dates = dimensions.dim_dates(staging.stage_messages(raw_messages(spark, root)))
+    # The dimensions have one row per channel and per day. A count proves that before they
+    # are broadcast, so the staged rows are never shuffled for the lookups.
+    channels = broadcast_if_small(dimensions.dim_channels(staging.stage_messages(raw_messages(spark, root))))
+    dates = broadcast_if_small(dimensions.dim_dates(staging.stage_messages(raw_messages(spark, root))))
     build = facts.fct_messages_channel_scoped if scoped else facts.fct_messages
     return build(rows, channels, dates)
 
