@@ -1,14 +1,15 @@
 """Whole-file scans of a folder, with paths relative to the folder.
 
 Spark's ``binaryFile`` source reads every matching file as one row, parallel by file. It
-skips zero-byte files, which loaders must still report, so those are recovered from the
-file listing Spark already made (``inputFiles``) and added with empty content.
+skips zero-byte files, which loaders must still report, so those are listed separately, in
+parallel on the executors, and added with empty content.
 """
 
 from __future__ import annotations
 
+import fnmatch
 import os
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,6 @@ def _root_path(root: str) -> str:
     return os.path.abspath(root).rstrip("/")
 
 
-def _relative_from_uri(uri: str, root_path: str) -> str:
-    path = unquote(urlparse(uri).path)
-    marker = root_path + "/"
-    at = path.find(marker)
-    return path[at + len(marker):] if at >= 0 else path
-
-
 def read_files(
     spark: SparkSession,
     root: str,
@@ -68,16 +62,69 @@ def read_files(
     )
     if not include_empty:
         return files
-    listed = [_relative_from_uri(uri, _root_path(root)) for uri in scan.inputFiles()]
-    if not recursive:
-        listed = [p for p in listed if "/" not in p]
-    if not listed:
-        return files
-    listing = spark.createDataFrame([(p,) for p in listed], "file_path string")
-    empty = listing.join(files.select("file_path"), "file_path", "left_anti").select(
+    return files.unionByName(empty_files(spark, root, glob, recursive))
+
+
+def _filesystem(root: str):
+    from pyarrow import fs
+
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), os.path.abspath(root)
+
+
+def _hidden(name: str) -> bool:
+    # Spark's file scans skip names starting with '_' or '.', so the listing does too.
+    return name.startswith(("_", "."))
+
+
+def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = True) -> DataFrame:
+    """Zero-byte files under ``root`` matching ``glob``, with the columns of ``read_files``.
+
+    Spark's file scans drop zero-byte files, so they are listed separately. The driver lists
+    only the root's immediate entries; each subfolder is then walked by an executor task, so
+    a lake of millions of files is listed in parallel and only the empty ones come back.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(root)
+    base = base.rstrip("/")
+    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    direct = [
+        (info.path[len(base) + 1:],)
+        for info in top
+        if info.type == pafs.FileType.File and info.size == 0 and fnmatch.fnmatchcase(info.base_name, glob)
+        and not _hidden(info.base_name)
+    ]
+    found = spark.createDataFrame(direct, "file_path string")
+    folders = [info.path for info in top if info.type == pafs.FileType.Directory and not _hidden(info.base_name)]
+    if recursive and folders:
+
+        def walk(batches):
+            import pandas as pd
+            from pyarrow import fs as task_fs
+
+            task_filesystem, _ = _filesystem(root)
+            for batch in batches:
+                out = []
+                for folder in batch["folder"]:
+                    for info in task_filesystem.get_file_info(task_fs.FileSelector(folder, recursive=True)):
+                        rel = info.path[len(base) + 1:]
+                        if (
+                            info.type == task_fs.FileType.File
+                            and info.size == 0
+                            and fnmatch.fnmatchcase(info.base_name, glob)
+                            and not any(_hidden(part) for part in rel.split("/"))
+                        ):
+                            out.append(rel)
+                yield pd.DataFrame({"file_path": out}, dtype=object)
+
+        listing = spark.createDataFrame([(f,) for f in folders], "folder string")
+        listing = listing.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
+        found = found.unionByName(listing.mapInPandas(walk, "file_path string"))
+    return found.select(
         "file_path",
         F.lit(0).cast("long").alias("length"),
         F.lit(None).cast("timestamp").alias("modified_at"),
         F.lit(b"").cast("binary").alias("content"),
     )
-    return files.unionByName(empty)
