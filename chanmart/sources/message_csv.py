@@ -7,6 +7,7 @@ keeps quoted multi-line text, doubled quotes, spaces and empty fields exactly.
 
 from __future__ import annotations
 
+import csv
 import uuid
 from urllib.parse import unquote
 
@@ -107,3 +108,69 @@ def read_message_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> Dat
         *MESSAGE_CSV_COLUMNS,
     )
 
+
+
+def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Every CSV row under ``root`` as strings, each file read with its own header, united by name.
+
+    Files may order or name their columns differently; a column a file lacks is NULL in its
+    rows, an empty field is '', and repeated rows are kept. The result also carries
+    ``source_file``, the file's path relative to ``root``.
+
+    Two scans, both parallel by file: the first finds each file's header line (only the
+    distinct header layouts, a handful, reach the driver); the second reads every record once
+    as positional strings, and each record is then keyed by its own file's header.
+    """
+    marker = _root_path(root) + "/"
+    path = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    relative = decoded.substr(F.locate(marker, decoded) + F.lit(len(marker)), F.lit(1 << 30))
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .text(root)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(relative.alias("source_file"), F.monotonically_increasing_id().alias("_order"), "value")
+    )
+    headers = lines.groupBy("source_file").agg(F.min_by("value", "_order").alias("header_line"))
+    distinct_lines = sorted(row[0] for row in headers.select("header_line").distinct().collect())
+    layouts = {line: next(csv.reader([line])) for line in distinct_lines}
+    if not layouts:
+        return spark.createDataFrame([], "source_file string")
+    names = []
+    for header in layouts.values():
+        names += [n for n in header if n not in names]
+    width = max(len(h) for h in layouts.values())
+    layout_table = F.broadcast(
+        spark.createDataFrame(list(layouts.items()), "header_line string, names array<string>")
+    )
+    positional = ", ".join(f"_c{i} string" for i in range(width))
+    records = (
+        spark.read.schema(positional)
+        .option("header", "false")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .csv(root)
+        .select(relative.alias("source_file"), F.monotonically_increasing_id().alias("_order"), "*")
+    )
+    first = records.groupBy(F.col("source_file").alias("_file")).agg(F.min("_order").alias("_first"))
+    keyed = (
+        records.join(first, records["source_file"] == first["_file"])
+        .where(F.col("_order") != F.col("_first"))
+        .join(headers.withColumnRenamed("source_file", "_hfile"), F.col("source_file") == F.col("_hfile"))
+        .join(layout_table, "header_line")
+    )
+    values = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(width)])
+    row_map = F.map_from_arrays(F.col("names"), F.slice(values, 1, F.size("names")))
+    return keyed.select(
+        "source_file",
+        *[F.when(F.array_contains("names", n), F.element_at(row_map, F.lit(n))).alias(n) for n in names],
+    )
+
+
+def write_json(df: DataFrame, path: str, keep_nulls: bool = False) -> None:
+    """Write rows as UTF-8 JSON Lines files; NULL fields are left out unless ``keep_nulls``."""
+    df.write.mode("overwrite").option("ignoreNullFields", str(not keep_nulls).lower()).json(path)

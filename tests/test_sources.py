@@ -9,7 +9,7 @@ import pytest
 
 from chanmart.plans.lake_load import load_message_lake
 from chanmart.sources.detections_csv import load_detections, write_detections_csv
-from chanmart.sources.message_csv import read_message_csv, write_message_csv
+from chanmart.sources.message_csv import read_csv_folder, read_message_csv, write_message_csv
 from chanmart.sources.photos import read_photos
 
 # Message files made up for the test, one per rule the loader applies.
@@ -152,3 +152,21 @@ def test_detections_csv_round_trip_and_empty_input(spark):
     write_detections_csv(spark.createDataFrame([], schema), f"{work}/empty_csv")
     empty = load_detections(spark, f"{work}/empty_csv", f"{work}/empty_table")
     assert empty.count() == 0 and empty.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+
+
+def test_csv_folder_aligns_columns_by_each_files_header(spark):
+    root = tempfile.mkdtemp(prefix="chanmart-csvdir-")
+    write_tree(root, {
+        "x/one.csv": 'a,b\n1,"two, ""quoted""\nlines"\n3,\n',
+        "y/two.csv": "b,a,c\n5,4,6\n5,4,6\n",
+        "y/skip.txt": "a,b\n9,9\n",
+    })
+    df = read_csv_folder(spark, root)
+    assert df.columns == ["source_file", "a", "b", "c"]
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [
+        ("x/one.csv", "1", 'two, "quoted"\nlines', None),
+        ("x/one.csv", "3", "", None),
+        ("y/two.csv", "4", "5", "6"),
+        ("y/two.csv", "4", "5", "6"),
+    ]
