@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanmart.functions import text
+from chanmart.session import broadcast_if_small
 
 
 def check_unique(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
@@ -30,8 +31,14 @@ def check_not_null(df: DataFrame, column: str, project: list[str]) -> DataFrame:
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str, project: list[str]) -> DataFrame:
-    """Child rows with a non-NULL key that no parent row holds (exact equality)."""
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    """Child rows with a non-NULL key that no parent row holds (exact equality).
+
+    The parent is a dimension; its distinct keys are broadcast when a count proves them
+    small, so the child rows are filtered where they are read, without a shuffle.
+    """
+    keys = broadcast_if_small(
+        parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    )
     return (
         child.where(F.col(column).isNotNull())
         .join(keys, F.col(column) == F.col("_parent_key"), "left_anti")

@@ -12,7 +12,6 @@ Every run replaces the mart tables whole, so rows loaded late are absorbed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chanmart.operators import dimensions, facts, quality, staging
 from chanmart.plans.lake_load import load_message_lake
@@ -64,14 +63,17 @@ def read_marts(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
 def quality_checks(spark: SparkSession, raw_messages: DataFrame, out_root: str) -> dict:
     """The whole data-test suite over a built warehouse."""
     marts = read_marts(spark, out_root)
-    fact = marts["fct_messages"]
-    staged = staging.stage_messages(raw_messages, facts.RAW_COUNTERS).select(
-        F.col("message_key").alias("_key"), "sender_id", "sender_username", *facts.RAW_COUNTERS
+    # The declared sender, has_text and engagement columns are not stored in the fact table.
+    # Rebuilding the fact rows from staged rows that keep them, against the written
+    # dimensions (broadcast once a count proves them small), gives the same rows without
+    # joining the fact back to staging.
+    staged = staging.stage_messages(raw_messages, facts.RAW_COUNTERS)
+    full = facts.fct_messages_full(
+        facts.fct_messages(
+            staged, broadcast_if_small(marts["dim_channels"]), broadcast_if_small(marts["dim_dates"])
+        )
     )
-    # The fact table holds only the fact columns; the declared sender and counter columns
-    # come from the staged row with the same key.
-    full = facts.fct_messages_full(fact.join(staged, fact["message_key"] == staged["_key"], "left"))
-    checks = quality.key_checks(raw_messages, marts["dim_channels"], marts["dim_dates"], fact)
+    checks = quality.key_checks(raw_messages, marts["dim_channels"], marts["dim_dates"], marts["fct_messages"])
     checks["check_message_content"] = lambda: quality.check_message_content(full)
     checks["check_message_engagement"] = lambda: quality.check_message_engagement(full)
     return checks
