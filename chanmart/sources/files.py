@@ -100,11 +100,19 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
     folders = [info.path for info in top if info.type == pafs.FileType.Directory and not _hidden(info.base_name)]
     if recursive and folders:
 
+        # Runs on executors: it refers to no function of this package, so the workers need
+        # only pandas and pyarrow, not this library, on their path.
         def walk(batches):
+            import fnmatch as task_fnmatch
+            import os as task_os
+
             import pandas as pd
             from pyarrow import fs as task_fs
 
-            task_filesystem, _ = _filesystem(root)
+            if "://" in root:
+                task_filesystem, _ = task_fs.FileSystem.from_uri(root)
+            else:
+                task_filesystem = task_fs.LocalFileSystem()
             for batch in batches:
                 out = []
                 for folder in batch["folder"]:
@@ -113,8 +121,8 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
                         if (
                             info.type == task_fs.FileType.File
                             and info.size == 0
-                            and fnmatch.fnmatchcase(info.base_name, glob)
-                            and not any(_hidden(part) for part in rel.split("/"))
+                            and task_fnmatch.fnmatchcase(info.base_name, glob)
+                            and not any(part.startswith(("_", ".")) for part in rel.split(task_os.sep if "://" not in root else "/"))
                         ):
                             out.append(rel)
                 yield pd.DataFrame({"file_path": out}, dtype=object)
