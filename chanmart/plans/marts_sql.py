@@ -313,3 +313,15 @@ FROM eng WHERE
   OR (views_count > 0 AND (forwards_count > views_count OR replies_count > views_count
       OR forward_rate_percent > 100 OR reply_rate_percent > 100))""",
 }
+
+
+BUILD_WAREHOUSE = _with(*_MARTS, FACT, DETECTION_FACT) + """
+SELECT 'stg_messages' AS name, 'view' AS kind, (SELECT count(*) FROM stg) AS row_count
+UNION ALL SELECT 'dim_channels', 'table', (SELECT count(*) FROM dimc)
+UNION ALL SELECT 'dim_dates', 'table', (SELECT count(*) FROM dimd)
+UNION ALL SELECT 'fct_messages', 'table', (SELECT count(*) FROM fct)
+UNION ALL SELECT 'fct_image_detections', 'table', (SELECT count(*) FROM det)"""
+
+QUALITY_REPORT = "SELECT check_name, failures, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql})) AS failures" for name, sql in CHECKS.items()
+) + "\n)"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chanmart.plans import marts, marts_sql
+from chanmart.plans import files_jobs, files_sql, marts, marts_sql, warehouse
 
 from compare import assert_same_rows
 
@@ -34,6 +34,17 @@ CASES = {
     "duplicate_raw_loads": (marts.duplicate_raw_loads, marts_sql.DUPLICATE_RAW_LOADS),
 }
 CASES.update({name: (getattr(marts, name), sql) for name, sql in marts_sql.CHECKS.items()})
+CASES.update(
+    {
+        "lake_file_channels": (marts.lake_file_channels, marts_sql.LAKE_FILE_CHANNELS),
+        "photo_message_ids": (files_jobs.photo_message_ids, files_sql.PHOTO_MESSAGE_IDS),
+        "photos_for_messages": (files_jobs.photos_for_messages, files_sql.PHOTOS_FOR_MESSAGES),
+        "export_messages_csv": (files_jobs.export_messages_csv, files_sql.EXPORT_MESSAGES_CSV),
+        "load_detections_csv": (files_jobs.load_detections_csv, files_sql.LOAD_DETECTIONS_CSV),
+        "build_warehouse": (warehouse.build_warehouse_from_tables, marts_sql.BUILD_WAREHOUSE),
+        "quality_report": (warehouse.quality_report_from_tables, marts_sql.QUALITY_REPORT),
+    }
+)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
