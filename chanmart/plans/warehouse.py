@@ -22,11 +22,20 @@ STAGED_VIEW = "stg_messages"
 MARTS = ["dim_channels", "dim_dates", "fct_messages", "fct_image_detections"]
 
 
-def _publish(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table as written."""
+def materialize(df: DataFrame, name: str, kind: str, out_root: str | None = None, sort_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as a view or as a table rebuilt in full, and return what readers will see.
+
+    ``kind`` 'view' registers a temporary view named ``name`` (evaluated on each read);
+    'table' replaces the Parquet table ``out_root/name``, optionally sorted within files.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table":
+        raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
     writer_input = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer_input.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer_input.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    return df.sparkSession.read.parquet(f"{out_root}/{name}")
 
 
 def build_warehouse(
@@ -36,20 +45,19 @@ def build_warehouse(
 
     Returns ``name``, ``kind`` ('view' or 'table') and ``row_count``.
     """
-    stg = staging.stage_messages(raw_messages)
-    stg.createOrReplaceTempView(STAGED_VIEW)
-    staged = spark.table(STAGED_VIEW)
-
-    channels = _publish(dimensions.dim_channels(staged), f"{out_root}/dim_channels")
-    dates = _publish(dimensions.dim_dates(staged), f"{out_root}/dim_dates")
+    staged = materialize(staging.stage_messages(raw_messages), STAGED_VIEW, "view")
+    channels = materialize(dimensions.dim_channels(staged), "dim_channels", "table", out_root)
+    dates = materialize(dimensions.dim_dates(staged), "dim_dates", "table", out_root)
     # Facts are sorted within files by channel and time, so reports filtering on a channel
     # skip row groups by their min/max statistics.
-    fact = _publish(
+    fact = materialize(
         facts.message_facts(facts.fct_messages(staged, broadcast_if_small(channels), broadcast_if_small(dates))),
-        f"{out_root}/fct_messages",
+        "fct_messages",
+        "table",
+        out_root,
         ["channel_name", "message_timestamp"],
     )
-    _publish(facts.fct_image_detections(raw_detections, fact), f"{out_root}/fct_image_detections")
+    materialize(facts.fct_image_detections(raw_detections, fact), "fct_image_detections", "table", out_root)
 
     counts = [(STAGED_VIEW, "view", staged.count())]
     counts += [(name, "table", spark.read.parquet(f"{out_root}/{name}").count()) for name in MARTS]

@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a join side may have to be shipped whole to every executor. The
+# sides broadcast here are dimensions and key sets of a few narrow columns.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,15 +38,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/chanmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``root``."""
+def read_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``root``, or the catalog table ``name`` when ``root`` is None."""
+    if root is None:
+        return spark.read.table(name)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when a count proves it has at most ``row_limit`` rows.
 
-    Use on materialised inputs (a written table), where the count is cheap. Larger inputs
-    are returned unchanged and joined by shuffle, with adaptive execution free to re-plan.
+    On a written table the count reads only file footers; on a lazily computed input it
+    computes the input once more, which for a dimension costs a scan of a few narrow
+    columns, far less than shuffling the large side. Larger inputs are returned unchanged
+    and joined by shuffle, with adaptive execution free to re-plan.
     """
     return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df

@@ -173,3 +173,11 @@ def test_like_pattern_translation():
     assert text.like_pattern_for_spark("a\\b") == "%ab%"
     assert text.like_pattern_for_spark("50\\%") == "%50\\%%"
     assert text.like_pattern_for_spark("x\\") == "%x\\%"
+
+
+def test_audit_time_can_be_fixed(spark):
+    from chanmart.functions.audit import with_audit_time
+
+    at = dt.datetime(2025, 6, 1, 12, 0)
+    df = with_audit_time(spark.createDataFrame([(1,)], "x int"), at=at)
+    assert df.first()["updated_at"] == at
