@@ -66,11 +66,13 @@ def read_files(
 
 
 def _filesystem(root: str):
+    """A pyarrow file system and the folder's path within it; 'file:' URIs and plain paths are local."""
     from pyarrow import fs
 
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), os.path.abspath(root)
+    parsed = urlparse(root)
+    if parsed.scheme in ("", "file") or len(parsed.scheme) == 1:
+        return fs.LocalFileSystem(), os.path.abspath(parsed.path if parsed.scheme == "file" else root)
+    return fs.FileSystem.from_uri(root)
 
 
 def _hidden(name: str) -> bool:
@@ -89,6 +91,7 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
 
     filesystem, base = _filesystem(root)
     base = base.rstrip("/")
+    local = isinstance(filesystem, pafs.LocalFileSystem)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     direct = [
         (info.path[len(base) + 1:],)
@@ -109,10 +112,10 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
             import pandas as pd
             from pyarrow import fs as task_fs
 
-            if "://" in root:
-                task_filesystem, _ = task_fs.FileSystem.from_uri(root)
-            else:
+            if local:
                 task_filesystem = task_fs.LocalFileSystem()
+            else:
+                task_filesystem, _ = task_fs.FileSystem.from_uri(root)
             for batch in batches:
                 out = []
                 for folder in batch["folder"]:
@@ -122,7 +125,7 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
                             info.type == task_fs.FileType.File
                             and info.size == 0
                             and task_fnmatch.fnmatchcase(info.base_name, glob)
-                            and not any(part.startswith(("_", ".")) for part in rel.split(task_os.sep if "://" not in root else "/"))
+                            and not any(part.startswith(("_", ".")) for part in rel.split(task_os.sep if local else "/"))
                         ):
                             out.append(rel)
                 yield pd.DataFrame({"file_path": out}, dtype=object)
