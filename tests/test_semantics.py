@@ -13,6 +13,7 @@ from chanmart.schemas import RAW_MESSAGES
 TS = dt.datetime(2024, 3, 31, 23, 30)
 
 
+# Raw message rows made up for the tests; only the columns a case needs differ from the defaults.
 def raw_row(id_, message_id=1, channel="chan", channel_id=-100, sender=7, text_=None, date=TS, has_media=False,
             media_type=None, views=None, forwards=None, replies=None):
     return (id_, message_id, channel, channel_id, sender, f"user_{sender}" if sender else None, text_, date,
