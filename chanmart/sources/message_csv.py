@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanmart.schemas import MESSAGE_CSV, MESSAGE_CSV_COLUMNS, MESSAGE_CSV_HEADER
+from chanmart.session import broadcast_if_small
 from chanmart.sources.files import _root_path
 
 WRITE_OPTIONS = {
@@ -156,11 +157,13 @@ def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> Data
         .csv(root)
         .select(relative.alias("source_file"), F.monotonically_increasing_id().alias("_order"), "*")
     )
-    first = records.groupBy(F.col("source_file").alias("_file")).agg(F.min("_order").alias("_first"))
+    # The first record of each file is its header. A file is read whole by one task, so
+    # numbering records within their file groups no more rows than that task already held.
+    in_file = Window.partitionBy("source_file").orderBy("_order")
     keyed = (
-        records.join(first, records["source_file"] == first["_file"])
-        .where(F.col("_order") != F.col("_first"))
-        .join(headers.withColumnRenamed("source_file", "_hfile"), F.col("source_file") == F.col("_hfile"))
+        records.withColumn("_record", F.row_number().over(in_file))
+        .where(F.col("_record") > 1)
+        .join(broadcast_if_small(headers.withColumnRenamed("source_file", "_hfile")), F.col("source_file") == F.col("_hfile"))
         .join(layout_table, "header_line")
     )
     values = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(width)])
