@@ -70,20 +70,22 @@ def test_detection_counts_stream(spark):
 def test_lake_stream_takes_each_file_once(spark):
     work = tempfile.mkdtemp(prefix="chanmart-stream-")
     lake = f"{work}/lake"
-    # Message files made up for the test; the second wave adds one good and one broken file.
+    # Message files made up for the test; the second wave adds a good, a broken and an empty file.
     waves = [
         {"2024-01-01/a.json": [{"id": 1, "text": "x"}, {"id": 2}], "2024-01-01/b.json": {"id": 3}},
-        {"2024-01-02/a.json": [{"id": 4}], "2024-01-02/bad.json": None},
+        {"2024-01-02/a.json": [{"id": 4}], "2024-01-02/bad.json": None, "2024-01-02/empty.json": ""},
     ]
     for wave in waves:
         for rel, content in wave.items():
             os.makedirs(os.path.dirname(f"{lake}/{rel}"), exist_ok=True)
             with open(f"{lake}/{rel}", "w", encoding="utf-8") as fh:
-                fh.write('[{"id": 9' if content is None else json.dumps(content))
+                fh.write('[{"id": 9' if content is None else content if content == "" else json.dumps(content))
         jobs.lake_ingest_stream(spark, lake, f"{work}/raw", f"{work}/audit", f"{work}/ckpt").awaitTermination()
     rows = spark.read.parquet(f"{work}/raw").select("id", "message_id", "channel_name").collect()
     assert sorted((r["message_id"], r["channel_name"]) for r in rows) == [(1, "a"), (2, "a"), (3, "b"), (4, "a")]
     assert len({r["id"] for r in rows}) == 4
-    audit = {r["file_path"]: r["status"] for r in spark.read.parquet(f"{work}/audit").collect()}
+    audit_rows = spark.read.parquet(f"{work}/audit").collect()
+    audit = {r["file_path"]: r["status"] for r in audit_rows}
+    assert len(audit_rows) == len(audit)
     assert audit == {"2024-01-01/a.json": "loaded", "2024-01-01/b.json": "loaded",
-                     "2024-01-02/a.json": "loaded", "2024-01-02/bad.json": "failed"}
+                     "2024-01-02/a.json": "loaded", "2024-01-02/bad.json": "failed", "2024-01-02/empty.json": "failed"}
