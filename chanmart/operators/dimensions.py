@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chanmart.functions import calendar
 from chanmart.functions.numeric import guarded_ratio, round_ratio
+from chanmart.session import broadcast_if_small
 
 
 def dim_channels(staged: DataFrame) -> DataFrame:
@@ -72,21 +73,47 @@ def daily_stats(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_stats(staged: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_daily_stats(staged: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """As ``daily_stats`` for the counts, with HyperLogLog++ estimates of the distinct counts.
 
     Exact distinct counts expand every row once per counted column before the shuffle; the
-    sketches keep a fixed-size state per date instead.
+    sketches keep a fixed-size state per date instead. At small counts a sketch can be off
+    by one (two ids sharing a register), which is a large relative error, so dates whose
+    estimate is below ``exact_below`` are counted exactly: those dates have few distinct
+    (date, id) pairs, and only those pairs cross the shuffle. Above it the sketch's standard
+    error (``relative_error``) is far inside a few percent.
     """
-    return (
-        staged.where(F.col("message_date").isNotNull())
-        .groupBy(F.col("message_date").alias("date_key"))
+    dated = staged.where(F.col("message_date").isNotNull())
+    sketched = dated.groupBy(F.col("message_date").alias("date_key")).agg(
+        F.count(F.lit(1)).alias("total_messages"),
+        F.approx_count_distinct("channel_id", relative_error).alias("_channels"),
+        F.approx_count_distinct("sender_id", relative_error).alias("_senders"),
+    )
+    small = broadcast_if_small(
+        sketched.where((F.col("_channels") < exact_below) | (F.col("_senders") < exact_below)).select(
+            F.col("date_key").alias("_small_date")
+        )
+    )
+    exact = (
+        dated.join(small, F.col("message_date") == F.col("_small_date"), "left_semi")
+        .groupBy(F.col("message_date").alias("_exact_date"))
         .agg(
-            F.count(F.lit(1)).alias("total_messages"),
-            F.approx_count_distinct("channel_id", relative_error).cast("double").alias("approx_active_channels"),
-            F.approx_count_distinct("sender_id", relative_error).cast("double").alias("approx_active_senders"),
+            F.count_distinct("channel_id").alias("_exact_channels"),
+            F.count_distinct("sender_id").alias("_exact_senders"),
         )
     )
+    joined = sketched.join(exact, F.col("date_key") == F.col("_exact_date"), "left")
+
+    def pick(estimate: str, exact_count: str):
+        use_exact = (F.col(estimate) < exact_below) & F.col(exact_count).isNotNull()
+        return F.when(use_exact, F.col(exact_count)).otherwise(F.col(estimate)).cast("double")
+
+    return joined.select(
+        "date_key",
+        "total_messages",
+        pick("_channels", "_exact_channels").alias("approx_active_channels"),
+        pick("_senders", "_exact_senders").alias("approx_active_senders"),
+    )
 
 
 def dim_dates(staged: DataFrame) -> DataFrame:

@@ -72,9 +72,11 @@ def test_search_messages(spark, sf001, query):
     assert_same_rows(df, sf001, marts_sql.SEARCH_MESSAGES.format(query=query.replace("'", "''")))
 
 
-def test_approx_daily_active_senders_within_five_percent(spark, sf001):
-    got = {r["date_key"]: r for r in marts.approx_daily_active_senders(spark, sf001).collect()}
-    exact = {r["date_key"]: r for r in marts.daily_stats(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_daily_active_senders_within_five_percent(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = {r["date_key"]: r for r in marts.approx_daily_active_senders(spark, root).collect()}
+    exact = {r["date_key"]: r for r in marts.daily_stats(spark, root).collect()}
     assert got.keys() == exact.keys()
     for day, row in exact.items():
         est = got[day]
