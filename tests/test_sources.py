@@ -170,3 +170,17 @@ def test_csv_folder_aligns_columns_by_each_files_header(spark):
         ("y/two.csv", "4", "5", "6"),
         ("y/two.csv", "4", "5", "6"),
     ]
+
+
+def test_load_ids_are_reproducible_across_recomputation(spark, lake_load):
+    from chanmart.operators import ingest
+    from chanmart.plans.lake_load import read_lake
+
+    work, _ = lake_load
+    # Computing the same load twice, as a retried task would, gives every row the same id.
+    def ids():
+        rows = ingest.with_load_ids(ingest.lake_messages(ingest.parse_lake_files(read_lake(spark, f"{work}/lake"))), 100)
+        return sorted((r["id"], r["raw_data"]) for r in rows.select("id", "raw_data").collect())
+
+    first, second = ids(), ids()
+    assert first == second and all(i > 100 for i, _ in first)
