@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chanmart.schemas import MESSAGE_CSV, MESSAGE_CSV_COLUMNS, MESSAGE_CSV_HEADER
 from chanmart.session import broadcast_if_small
-from chanmart.sources.files import _root_path
+from chanmart.sources.files import _filesystem, _root_path
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -31,10 +31,32 @@ WRITE_OPTIONS = {
 }
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+def _move_part_files(staging: str, out_root: str) -> None:
+    """Move each run's single part file from the staging folder to its own path, then drop the staging folder.
+
+    Only metadata operations run here (one move per collection run); the rows were written by
+    the executors. The staging folder was made by this run, so removing it removes nothing
+    else.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, staging_path = _filesystem(staging)
+    _, out_path = _filesystem(out_root)
+    for folder in filesystem.get_file_info(pafs.FileSelector(staging_path, recursive=False)):
+        if folder.type != pafs.FileType.Directory or not folder.base_name.startswith("export_file="):
+            continue
+        export_file = unquote(folder.base_name[len("export_file="):])
+        parts = [
+            f.path
+            for f in filesystem.get_file_info(pafs.FileSelector(folder.path, recursive=False))
+            if f.base_name.startswith("part-")
+        ]
+        target = f"{out_path}/{export_file}"
+        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        if filesystem.get_file_info(target).type == pafs.FileType.File:
+            filesystem.delete_file(target)
+        filesystem.move(parts[0], target)
+    filesystem.delete_dir(staging_path)
 
 
 def write_message_csv(exports: DataFrame, out_root: str) -> DataFrame:
@@ -43,7 +65,6 @@ def write_message_csv(exports: DataFrame, out_root: str) -> DataFrame:
     Rows keep their ``row_no`` order under the header 'Channel Title', 'Channel Username',
     'ID', 'Message', 'Date', 'Media Path'. Returns ``export_file`` and the data rows written.
     """
-    spark = exports.sparkSession
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     files = exports.select(
         "export_file", "row_no", *[F.col(c).alias(h) for c, h in zip(MESSAGE_CSV_COLUMNS, MESSAGE_CSV_HEADER)]
@@ -56,19 +77,7 @@ def write_message_csv(exports: DataFrame, out_root: str) -> DataFrame:
         .options(**WRITE_OPTIONS)
         .csv(staging)
     )
-    fs, jvm = _hadoop_fs(spark, staging)
-    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("export_file="):
-            continue
-        export_file = unquote(name[len("export_file="):])
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{export_file}")
-        fs.mkdirs(target.getParent())
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(parts[0], target)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    _move_part_files(staging, out_root.rstrip("/"))
     return exports.groupBy("export_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
