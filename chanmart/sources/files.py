@@ -139,3 +139,69 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
         F.lit(None).cast("timestamp").alias("modified_at"),
         F.lit(b"").cast("binary").alias("content"),
     )
+
+
+def parquet_column_max(spark: SparkSession, table: str, column: str) -> int | None:
+    """Largest value of an integer column of a Parquet table, read from file footers.
+
+    Each executor task opens only the footers of its share of the table's files, so the cost
+    grows with the number of files, not rows. Returns None when any row group lacks the
+    statistics (the caller then scans the column); a table without rows gives 0.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(table)
+    base = base.rstrip("/")
+    local = isinstance(filesystem, pafs.LocalFileSystem)
+    if filesystem.get_file_info(base).type == pafs.FileType.File:
+        files = [base]
+    else:
+        files = [
+            info.path
+            for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+            if info.type == pafs.FileType.File
+            and info.base_name.endswith(".parquet")
+            and not any(part.startswith(("_", ".")) for part in info.path[len(base) + 1:].split("/"))
+        ]
+    if not files:
+        return 0
+
+    # Runs on executors and refers to nothing in this package.
+    def footer_max(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs as task_fs
+
+        task_filesystem = task_fs.LocalFileSystem() if local else task_fs.FileSystem.from_uri(table)[0]
+        for batch in batches:
+            tops, complete = [], []
+            for path in batch["path"]:
+                meta = pq.read_metadata(path, filesystem=task_filesystem)
+                names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+                if column not in names:
+                    tops.append(None)
+                    complete.append(meta.num_rows == 0)
+                    continue
+                index = names.index(column)
+                best, ok = None, True
+                for g in range(meta.num_row_groups):
+                    group = meta.row_group(g)
+                    if group.num_rows == 0:
+                        continue
+                    stats = group.column(index).statistics
+                    if stats is None or not stats.has_min_max:
+                        ok = False
+                        break
+                    best = stats.max if best is None else max(best, stats.max)
+                tops.append(best)
+                complete.append(ok)
+            yield pd.DataFrame({"top": pd.array(tops, dtype="Int64"), "complete": complete})
+
+    paths = spark.createDataFrame([(p,) for p in files], "path string")
+    paths = paths.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism * 4)))
+    row = paths.mapInPandas(footer_max, "top long, complete boolean").agg(
+        F.max("top").alias("top"), F.min(F.col("complete").cast("int")).alias("complete")
+    ).first()
+    if not row["complete"]:
+        return None
+    return int(row["top"] or 0)
