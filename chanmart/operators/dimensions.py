@@ -73,46 +73,53 @@ def daily_stats(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_stats(staged: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_daily_stats(
+    staged: DataFrame, relative_error: float = 0.01, exact_below: int = 1000, coarse_error: float = 0.05
+) -> DataFrame:
     """As ``daily_stats`` for the counts, with HyperLogLog++ estimates of the distinct counts.
 
-    Exact distinct counts expand every row once per counted column before the shuffle; the
-    sketches keep a fixed-size state per date instead. At small counts a sketch can be off
-    by one (two ids sharing a register), which is a large relative error, so dates whose
-    estimate is below ``exact_below`` are counted exactly: those dates have few distinct
-    (date, id) pairs, and only those pairs cross the shuffle. Above it the sketch's standard
-    error (``relative_error``) is far inside a few percent.
+    Exact distinct counts expand every row once per counted column before the shuffle; a
+    sketch keeps a fixed-size state per date instead. At small counts a sketch can be off by
+    one (two ids sharing a register), a large relative error, and a precise sketch is costly
+    to merge. So a cheap coarse sketch (``coarse_error``) first sorts the days: days it puts
+    below ``exact_below`` are counted exactly (they have few distinct (date, id) pairs, and
+    only those cross the shuffle); the other days get a precise sketch (``relative_error``)
+    over their own rows. A day put on the wrong side is still counted well: exactly, or by a
+    precise sketch near the threshold.
     """
     dated = staged.where(F.col("message_date").isNotNull())
-    sketched = dated.groupBy(F.col("message_date").alias("date_key")).agg(
-        F.count(F.lit(1)).alias("total_messages"),
-        F.approx_count_distinct("channel_id", relative_error).alias("_channels"),
-        F.approx_count_distinct("sender_id", relative_error).alias("_senders"),
-    )
-    small = broadcast_if_small(
-        sketched.where((F.col("_channels") < exact_below) | (F.col("_senders") < exact_below)).select(
-            F.col("date_key").alias("_small_date")
-        )
-    )
-    exact = (
-        dated.join(small, F.col("message_date") == F.col("_small_date"), "left_semi")
-        .groupBy(F.col("message_date").alias("_exact_date"))
+    coarse = (
+        dated.groupBy(F.col("message_date").alias("date_key"))
         .agg(
-            F.count_distinct("channel_id").alias("_exact_channels"),
-            F.count_distinct("sender_id").alias("_exact_senders"),
+            F.count(F.lit(1)).alias("total_messages"),
+            F.approx_count_distinct("channel_id", coarse_error).alias("_channels"),
+            F.approx_count_distinct("sender_id", coarse_error).alias("_senders"),
         )
+        .checkpoint()
     )
-    joined = sketched.join(exact, F.col("date_key") == F.col("_exact_date"), "left")
-
-    def pick(estimate: str, exact_count: str):
-        use_exact = (F.col(estimate) < exact_below) & F.col(exact_count).isNotNull()
-        return F.when(use_exact, F.col(exact_count)).otherwise(F.col(estimate)).cast("double")
+    is_small = (F.col("_channels") < exact_below) | (F.col("_senders") < exact_below)
+    small = broadcast_if_small(coarse.where(is_small).select(F.col("date_key").alias("_day")))
+    large = broadcast_if_small(coarse.where(~is_small).select(F.col("date_key").alias("_day")))
+
+    def per_day(days: DataFrame, channels, senders) -> DataFrame:
+        return (
+            dated.join(days, F.col("message_date") == F.col("_day"), "left_semi")
+            .groupBy(F.col("message_date").alias("_day"))
+            .agg(channels.alias("_c"), senders.alias("_s"))
+        )
 
-    return joined.select(
+    exact = per_day(small, F.count_distinct("channel_id"), F.count_distinct("sender_id"))
+    precise = per_day(
+        large,
+        F.approx_count_distinct("channel_id", relative_error),
+        F.approx_count_distinct("sender_id", relative_error),
+    )
+    counted = exact.unionByName(precise)
+    return coarse.join(counted, F.col("date_key") == F.col("_day"), "left").select(
         "date_key",
         "total_messages",
-        pick("_channels", "_exact_channels").alias("approx_active_channels"),
-        pick("_senders", "_exact_senders").alias("approx_active_senders"),
+        F.col("_c").cast("double").alias("approx_active_channels"),
+        F.col("_s").cast("double").alias("approx_active_senders"),
     )
 
 

@@ -189,6 +189,7 @@ def test_approx_distincts_switch_to_sketches_for_large_days(spark):
     rows = [raw_row(i, sender=i, date=dt.datetime(2024, 5, 6, 10)) for i in range(1, 3001)]
     rows += [raw_row(10_000 + i, sender=i, date=dt.datetime(2024, 5, 7, 10)) for i in range(5)]
     got = {r["date_key"]: r for r in dimensions.approx_daily_stats(staging.stage_messages(raw_df(spark, rows))).collect()}
+    assert len(got) == 2
     assert got[dt.date(2024, 5, 7)]["approx_active_senders"] == 5.0
     assert abs(got[dt.date(2024, 5, 6)]["approx_active_senders"] - 3000) <= 0.05 * 3000
     assert got[dt.date(2024, 5, 6)]["total_messages"] == 3000
