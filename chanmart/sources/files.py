@@ -84,23 +84,43 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
     """Zero-byte files under ``root`` matching ``glob``, with the columns of ``read_files``.
 
     Spark's file scans drop zero-byte files, so they are listed separately. The driver lists
-    only the root's immediate entries; each subfolder is then walked by an executor task, so
-    a lake of millions of files is listed in parallel and only the empty ones come back.
+    the top of the tree until it has enough folders to spread out; each of those folders is
+    then walked by an executor task, so a lake of millions of files is listed in parallel
+    and only the empty ones come back.
     """
     from pyarrow import fs as pafs
 
     filesystem, base = _filesystem(root)
     base = base.rstrip("/")
     local = isinstance(filesystem, pafs.LocalFileSystem)
-    top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    direct = [
-        (info.path[len(base) + 1:],)
-        for info in top
-        if info.type == pafs.FileType.File and info.size == 0 and fnmatch.fnmatchcase(info.base_name, glob)
-        and not _hidden(info.base_name)
-    ]
+
+    def empty_match(info) -> bool:
+        return (
+            info.type == pafs.FileType.File
+            and info.size == 0
+            and fnmatch.fnmatchcase(info.base_name, glob)
+            and not _hidden(info.base_name)
+        )
+
+    # The driver expands the tree level by level until there are enough folders to spread
+    # over the executors (a lake often has one or two folders at its root); each level lists
+    # fewer folders than that target, so the driver's share stays small.
+    target = max(1, spark.sparkContext.defaultParallelism * 2)
+    direct, folders = [], [base]
+    for _ in range(8 if recursive else 1):
+        if len(folders) >= target:
+            break
+        deeper = []
+        for folder in folders:
+            for info in filesystem.get_file_info(pafs.FileSelector(folder, recursive=False)):
+                if empty_match(info):
+                    direct.append((info.path[len(base) + 1:],))
+                elif info.type == pafs.FileType.Directory and not _hidden(info.base_name):
+                    deeper.append(info.path)
+        folders = deeper
+        if not folders:
+            break
     found = spark.createDataFrame(direct, "file_path string")
-    folders = [info.path for info in top if info.type == pafs.FileType.Directory and not _hidden(info.base_name)]
     if recursive and folders:
 
         # Runs on executors: it refers to no function of this package, so the workers need
