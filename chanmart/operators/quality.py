@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanmart.functions import text
@@ -46,19 +46,17 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
-def _broken(rule):
-    return F.coalesce(rule, F.lit(False))
-
+def _any_broken(rules: list[Column]) -> Column:
+    """OR of the rules, each NULL rule counting as not broken."""
+    broken = None
+    for rule in rules:
+        term = F.coalesce(rule, F.lit(False))
+        broken = term if broken is None else (broken | term)
+    return broken
 
-def check_message_content(fact_with_details: DataFrame) -> DataFrame:
-    """Fact rows on which text, ``has_text``, length, words, type, media and buckets disagree.
 
-    Takes fact rows carrying ``has_text`` (see ``message_details``); ``has_text`` is computed
-    here from the text when the column is absent.
-    """
-    df = fact_with_details
-    if "has_text" not in df.columns:
-        df = df.withColumn("has_text", text.has_text(F.col("message_text")))
+def content_broken() -> Column:
+    """True on a fact row (carrying ``has_text``) whose text, length, words, type, media or buckets disagree."""
     body = F.col("message_text")
     length = F.col("message_length")
     words = F.col("word_count")
@@ -73,11 +71,19 @@ def check_message_content(fact_with_details: DataFrame) -> DataFrame:
         F.col("message_length_category") != text.length_category(length),
         F.col("message_detail_level") != F.when(words.isNotNull(), text.detail_level(words)),
     ]
-    broken = None
-    for rule in rules:
-        term = _broken(rule)
-        broken = term if broken is None else (broken | term)
-    return df.where(broken).select(
+    return _any_broken(rules)
+
+
+def check_message_content(fact_with_details: DataFrame) -> DataFrame:
+    """Fact rows on which text, ``has_text``, length, words, type, media and buckets disagree.
+
+    Takes fact rows carrying ``has_text`` (see ``message_details``); ``has_text`` is computed
+    here from the text when the column is absent.
+    """
+    df = fact_with_details
+    if "has_text" not in df.columns:
+        df = df.withColumn("has_text", text.has_text(F.col("message_text")))
+    return df.where(content_broken()).select(
         "message_key",
         "message_text",
         "has_text",
@@ -89,8 +95,8 @@ def check_message_content(fact_with_details: DataFrame) -> DataFrame:
     )
 
 
-def check_message_engagement(fact_with_engagement: DataFrame) -> DataFrame:
-    """Fact rows whose engagement values do not add up or exceed their views."""
+def engagement_broken() -> Column:
+    """True on a fact row whose engagement values do not add up or exceed its views."""
     v = F.col("views_count")
     f = F.col("forwards_count")
     r = F.col("replies_count")
@@ -104,11 +110,12 @@ def check_message_engagement(fact_with_engagement: DataFrame) -> DataFrame:
         (v > 0) & (F.col("forward_rate_percent") > 100),
         (v > 0) & (F.col("reply_rate_percent") > 100),
     ]
-    broken = None
-    for rule in rules:
-        term = _broken(rule)
-        broken = term if broken is None else (broken | term)
-    return fact_with_engagement.where(broken).select(
+    return _any_broken(rules)
+
+
+def check_message_engagement(fact_with_engagement: DataFrame) -> DataFrame:
+    """Fact rows whose engagement values do not add up or exceed their views."""
+    return fact_with_engagement.where(engagement_broken()).select(
         "message_key",
         "views_count",
         "forwards_count",
@@ -163,3 +170,12 @@ def quality_report(checks: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     for part in parts[1:]:
         report = report.unionByName(part)
     return report.select("check_name", "failures", (F.col("failures") == 0).alias("passed"))
+
+
+def failure_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Rows of ``df`` breaking each rule, counted in one pass: one row per rule name.
+
+    Checks that read the same table this way scan it once instead of once per check.
+    """
+    counts = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules.items()])
+    return counts.unpivot([], list(rules), "check_name", "failures")

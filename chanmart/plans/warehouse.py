@@ -12,6 +12,7 @@ Every run replaces the mart tables whole, so rows loaded late are absorbed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanmart.operators import dimensions, facts, quality, staging
 from chanmart.plans.lake_load import load_message_lake
@@ -69,7 +70,7 @@ def read_marts(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
 
 
 def quality_checks(spark: SparkSession, raw_messages: DataFrame, out_root: str) -> dict:
-    """The whole data-test suite over a built warehouse."""
+    """The whole data-test suite over a built warehouse, as functions returning each check's violating rows."""
     marts = read_marts(spark, out_root)
     # The declared sender, has_text and engagement columns are not stored in the fact table.
     # Rebuilding the fact rows from staged rows that keep them, against the written
@@ -88,8 +89,60 @@ def quality_checks(spark: SparkSession, raw_messages: DataFrame, out_root: str)
 
 
 def quality_report(spark: SparkSession, raw_messages: DataFrame, out_root: str) -> DataFrame:
-    """Failure count and pass flag of every data test over the warehouse built under ``out_root``."""
-    return quality.quality_report(quality_checks(spark, raw_messages, out_root))
+    """Failure count and pass flag of every data test over the warehouse built under ``out_root``.
+
+    Row-level checks are counted in one pass per table (the NOT NULL checks of each table,
+    and the content and engagement rules over the rebuilt fact rows); uniqueness and
+    relationship checks need their own grouping or anti join. Every check is reported, also
+    when others fail.
+    """
+    marts = read_marts(spark, out_root)
+    fact, channels, dates = marts["fct_messages"], marts["dim_channels"], marts["dim_dates"]
+    staged = staging.stage_messages(raw_messages, facts.RAW_COUNTERS)
+    full = facts.fct_messages_full(
+        facts.fct_messages(staged, broadcast_if_small(channels), broadcast_if_small(dates))
+    )
+
+    def null(name: str):
+        return F.col(name).isNull()
+
+    parts = [
+        quality.failure_counts(raw_messages, {"check_raw_id_not_null": null("id")}),
+        quality.failure_counts(channels, {"check_channel_key_not_null": null("channel_key")}),
+        quality.failure_counts(dates, {"check_date_key_not_null": null("date_key")}),
+        quality.failure_counts(
+            fact,
+            {
+                "check_message_key_not_null": null("message_key"),
+                "check_fct_channel_key_not_null": null("channel_key"),
+                "check_fct_date_key_not_null": null("date_key"),
+            },
+        ),
+        quality.failure_counts(
+            full,
+            {"check_message_content": quality.content_broken(), "check_message_engagement": quality.engagement_broken()},
+        ),
+    ]
+    keyed = quality.key_checks(raw_messages, channels, dates, fact)
+    separate = {
+        name: keyed[name]
+        for name in (
+            "check_raw_id_unique",
+            "check_channel_key_unique",
+            "check_date_key_unique",
+            "check_message_key_unique",
+            "check_fct_channel_relationship",
+            "check_fct_date_relationship",
+        )
+    }
+    parts += [
+        build().agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures")
+        for name, build in separate.items()
+    ]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report.select("check_name", F.col("failures").cast("long").alias("failures"), (F.col("failures") == 0).alias("passed"))
 
 
 def refresh_all(
