@@ -184,3 +184,21 @@ def test_load_ids_are_reproducible_across_recomputation(spark, lake_load):
 
     first, second = ids(), ids()
     assert first == second and all(i > 100 for i, _ in first)
+
+
+def test_json_sink_round_trips_and_leaves_out_missing_fields(spark):
+    from chanmart.sources.message_csv import write_json
+
+    rows = [("1", "ሱቅ 💊", None), ("2", 'say "hi"\nbye', "x")]
+    df = spark.createDataFrame(rows, "ID string, Message string, Extra string")
+    out = tempfile.mkdtemp(prefix="chanmart-json-")
+    write_json(df, f"{out}/rows")
+    lines = [json.loads(line) for f in sorted(os.listdir(f"{out}/rows")) if f.endswith(".json")
+             for line in open(os.path.join(f"{out}/rows", f), encoding="utf-8")]
+    assert sorted(lines, key=lambda d: d["ID"]) == [
+        {"ID": "1", "Message": "ሱቅ 💊"},
+        {"ID": "2", "Message": 'say "hi"\nbye', "Extra": "x"},
+    ]
+    write_json(df, f"{out}/with_nulls", keep_nulls=True)
+    back = spark.read.schema("ID string, Message string, Extra string").json(f"{out}/with_nulls")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
