@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chanmart.functions import calendar
 from chanmart.functions.numeric import guarded_ratio, round_ratio
-from chanmart.session import broadcast_if_small
+from chanmart.session import broadcast_if_small, checkpointed
 
 
 def dim_channels(staged: DataFrame) -> DataFrame:
@@ -95,8 +95,8 @@ def approx_daily_stats(
             F.approx_count_distinct("channel_id", coarse_error).alias("_channels"),
             F.approx_count_distinct("sender_id", coarse_error).alias("_senders"),
         )
-        .checkpoint()
     )
+    coarse = checkpointed(coarse)
     is_small = (F.col("_channels") < exact_below) | (F.col("_senders") < exact_below)
     small = broadcast_if_small(coarse.where(is_small).select(F.col("date_key").alias("_day")))
     large = broadcast_if_small(coarse.where(~is_small).select(F.col("date_key").alias("_day")))

@@ -8,7 +8,7 @@ DataFrame. Nothing is collected: the caller decides whether to write, count or s
 from pyspark.sql import DataFrame, SparkSession
 
 from chanmart.operators import dimensions, facts, ingest, quality, reports, staging
-from chanmart.session import broadcast_if_small, read_table
+from chanmart.session import broadcast_if_small, checkpointed, read_table
 
 
 def raw_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -63,14 +63,26 @@ def channel_engagement(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.channel_engagement(staged(spark, root, facts.RAW_COUNTERS))
 
 
+def _lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The two dimension lookups the fact needs, computed once each and saved.
+
+    Only the lookup columns are kept (channel key and id; date key and weekend flag), so
+    computing them reads a few narrow columns of the raw table; they are then read twice,
+    for a size check and for the join.
+    """
+    rows = staging.stage_messages(raw_messages(spark, root))
+    channels = dimensions.dim_channels(rows).select("channel_key", "channel_id")
+    dates = dimensions.dim_dates(rows).select("date_key", "is_weekend")
+    return checkpointed(channels), checkpointed(dates)
+
+
 def _fact(spark: SparkSession, root: str, keep: tuple = (), scoped: bool = False) -> DataFrame:
     rows = staged(spark, root, keep)
     # The dimensions have one row per channel and per day. A count proves that before they
     # are broadcast, so the staged rows are never shuffled for the lookups.
-    channels = broadcast_if_small(dimensions.dim_channels(staging.stage_messages(raw_messages(spark, root))))
-    dates = broadcast_if_small(dimensions.dim_dates(staging.stage_messages(raw_messages(spark, root))))
+    channels, dates = _lookups(spark, root)
     build = facts.fct_messages_channel_scoped if scoped else facts.fct_messages
-    return build(rows, channels, dates)
+    return build(rows, broadcast_if_small(channels), broadcast_if_small(dates))
 
 
 def fact_with_extras(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,13 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     and joined by shuffle, with adaptive execution free to re-plan.
     """
     return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared folder, with its lineage cut.
+
+    For small intermediate results read more than once (a size check, then a join): a lost
+    executor re-reads the saved files instead of recomputing them from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
