@@ -202,3 +202,25 @@ def test_json_sink_round_trips_and_leaves_out_missing_fields(spark):
     write_json(df, f"{out}/with_nulls", keep_nulls=True)
     back = spark.read.schema("ID string, Message string, Extra string").json(f"{out}/with_nulls")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_append_raw_messages_stamps_ids_and_skips_loaded(spark):
+    from chanmart.plans.lake_load import append_raw_messages
+    from chanmart.schemas import RAW_MESSAGES
+
+    # Raw rows made up for the test; the same message twice in the new batch stays twice.
+    columns = [f.name for f in RAW_MESSAGES.fields if f.name not in ("id", "loaded_at")]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_MESSAGES.fields if f.name in columns)
+    row = (5, "chan", -1, 7, "u", "hi", dt.datetime(2024, 1, 1), False, None, 1, 0, 0, '{"id": 5, "text": "hi"}')
+    other = (6, "chan", -1, 7, "u", "yo", dt.datetime(2024, 1, 2), False, None, 1, 0, 0, '{"text":"yo","id":6}')
+    table = f"{tempfile.mkdtemp(prefix='chanmart-append-')}/raw"
+    first = append_raw_messages(spark, spark.createDataFrame([row, row], schema), table)
+    assert first == 1
+    again = append_raw_messages(
+        spark, spark.createDataFrame([(5, "chan", -1, 7, "u", "hi", None, False, None, None, None, None, '{"text": "hi", "id": 5}'), other], schema),
+        table, skip_loaded=True,
+    )
+    stored = spark.read.parquet(table)
+    assert sorted(r["message_id"] for r in stored.where(f"id >= {again}").collect()) == [6]
+    assert stored.count() == 3 and stored.select("id").distinct().count() == 3
+    assert stored.where("loaded_at IS NULL").count() == 0
