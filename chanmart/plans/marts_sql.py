@@ -259,10 +259,6 @@ LAKE_FILE_CHANNELS = """
 SELECT file_path, replace(regexp_extract(file_path, '[^/]*$'), '.json', '') AS channel_name
 FROM lake_files WHERE file_path LIKE '%.json'"""
 
-APPROX_DAILY_EXACT = _with(STAGED, DAILY) + """
-SELECT date_key, total_messages, CAST(active_channels AS DOUBLE) AS approx_active_channels,
-       CAST(active_senders AS DOUBLE) AS approx_active_senders FROM daily"""
-
 _KEYS = _with(*_MARTS, FACT)
 
 CHECKS = {

@@ -13,16 +13,6 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
-
-FILE_ROWS = StructType(
-    [
-        StructField("file_path", StringType()),
-        StructField("length", LongType()),
-        StructField("modified_at", TimestampType()),
-        StructField("content", BinaryType()),
-    ]
-)
 
 
 def _root_path(root: str) -> str:
