@@ -12,11 +12,12 @@ among the first ``n - ceil(t * n) + k`` of each (n: the set's size). The join is
 The boundary between the two is where the estimated cost of both parts is least. Rare
 shingles come first in the order, so long lists are avoided; the order only affects speed.
 
-Equal sets count as one. In each list every set is first compared with the list's first set,
-which is linear in the list's length and joins up most groups of near copies. Pairs that are
-still in different groups are then compared as well, unless their distances to that first set
-differ by more than similar sets' distances can (Jaccard distance obeys the triangle
-inequality). The components are therefore those of the full join.
+A pair is compared only where the shingles that stand before the first shared ones leave
+room for enough others. Equal sets count as one. In each list every set is first compared
+with the one whose shingles are the most common, as the original of a group of edited copies
+is; that is linear in the list's length and joins up most of such a group. Pairs that are
+still in different groups are then compared as well, so the components are those of the full
+join.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from chanmart.llm.components import connected_components
 from chanmart.llm.storage import saved
 from chanmart.llm.words import NOT_SPACE, WordHasher, hash_words, list_array, mix, text_slices
+from chanmart.session import broadcast_if_small
 
 SHINGLE = 5
 PERCENT = 80
@@ -150,8 +152,9 @@ def _heads(frequent, size, percent):
                     list_array(pa.array(shingles[head].view(np.int64)), np.concatenate(([0], np.cumsum(length)))),
                     pa.array(np.bincount(owner, rank[head] == 0, len(n)).astype(np.int32)),
                     pa.array(np.bincount(owner, counts[rank[head]], len(n)) / np.maximum(length, 1)),
+                    pa.array(np.bincount(row, counts[rank], len(n)) / np.maximum(n, 1)),
                 ],
-                ["doc_id", "text_key", "n", "key1", "key2", "head", "rare", "met"],
+                ["doc_id", "text_key", "n", "key1", "key2", "head", "rare", "met", "common"],
             )
 
     return heads
@@ -162,7 +165,8 @@ def _sets(size):
         hasher = WordHasher()
         for batch in text_slices(batches):
             shingles, firsts = shingle_sets(batch.column("text"), hasher, size)
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), list_array(pa.array(shingles.view(np.int64)), firsts)], ["set_id", "shingles"])
+            sets = list_array(pa.array(shingles.view(np.int64)), firsts)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("set_id", "is_a", "not_b")), sets], ["set_id", "is_a", "not_b", "shingles"])
 
     return sets
 
@@ -187,103 +191,82 @@ def boundary_by_cost(sizes: list[tuple[int, int, float]], percent: int) -> int:
     return best
 
 
-def _similarity(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the exact numbers of ``shared`` shingles and of both sets' together (``total``)."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes.select("set_id", "source.*"), "set_id")
-    texts = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))).join(wanted, ["doc_id", "text_key"]).select("set_id", "text")
-    sets = texts.mapInArrow(_sets(size), "set_id long, shingles array<long>").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    sets = saved(sets, "shingle-sets")
-    left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose whole sets are similar."""
+    roles = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("set_id"), F.lit(1).alias("left")), F.struct(F.col("b").alias("set_id"), F.lit(0).alias("left")))).alias("x"))
+    roles = roles.groupBy("x.set_id").agg(F.max("x.left").alias("is_a"), F.min("x.left").alias("not_b"))
+    wanted = saved(roles.join(classes.select("set_id", "source.*"), "set_id"), "wanted-sets")
+    texts = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))).join(broadcast_if_small(wanted), ["doc_id", "text_key"])
+    sets = saved(texts.select("set_id", "is_a", "not_b", "text").mapInArrow(_sets(size), "set_id long, is_a int, not_b int, shingles array<long>"), "shingle-sets")
+    left = sets.where("is_a = 1").select(F.col("set_id").alias("a"), F.col("shingles").alias("a_set"))
+    right = sets.where("not_b = 0").select(F.col("set_id").alias("b"), F.col("shingles").alias("b_set"))
     met = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("a_set", "b_set")))
-    return met.select("a", "b", "shared", (F.size("a_set") + F.size("b_set") - F.col("shared")).alias("total"))
+    together = F.size("a_set") + F.size("b_set") - F.col("shared")
+    return saved(met.where(F.col("shared") * 100 >= together * percent).select("a", "b").distinct(), "similar-pairs")
 
 
 def _postings(classes: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """The lists each set stands in: ``key``, ``set_id``, ``n``, ``long_list`` (all shingles of the key are frequent)."""
+    """The lists each set stands in: ``key``; ``long_list``, whether all shingles of the key are
+    frequent; ``skipped``, how many of the set's shingles are not shared if the key's are the first that are."""
     rare = F.col("rare")
+
+    def entry(key, last, skipped):
+        return F.struct(key.alias("key"), (last >= rare).alias("long_list"), skipped.cast("int").alias("skipped"))
+
     pairs = F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.size("head") - 1),
-            lambda i: F.transform(
-                F.slice("head", i + 1, F.size("head")), lambda x: F.struct(F.xxhash64(F.get("head", i - 1), x).alias("key"), (i > rare).alias("long_list"))
-            ),
+            lambda i: F.transform(F.slice("head", i + 1, F.size("head")), lambda x, j: entry(F.xxhash64(F.get("head", i - 1), x), i - 1, i + j - 1)),
         )
     )
-    singles = F.transform(F.slice("head", 1, F.greatest(F.size("head") - 1, F.lit(1))), lambda x, i: F.struct(x.alias("key"), (i >= rare).alias("long_list")))
+    singles = F.transform(F.slice("head", 1, F.greatest(F.size("head") - 1, F.lit(1))), lambda x, i: entry(x, i, i))
     nothing = F.slice(singles, 1, 0)
     small = (F.col("n") <= boundary) & (F.size("head") > 1)
     lists = F.concat(F.when(small, pairs).otherwise(nothing), F.when(F.col("n") * 100 > boundary * percent, singles).otherwise(nothing))
-    return classes.select("set_id", "n", F.explode(lists).alias("list")).select("set_id", "n", "list.*")
+    return classes.select("set_id", "n", "common", F.explode(lists).alias("list")).select("set_id", "n", "common", "list.*")
 
 
-def _alike(a, b, percent):
-    """Whether two set sizes allow the similarity."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _room(a_n, a_skipped, b_n, b_skipped, percent):
+    """Whether two sets can still share enough, given how many shingles of each are not shared."""
+    least = F.ceil((a_n + b_n) * percent / (100 + percent) - 1e-9)
+    return F.least(a_n - a_skipped, b_n - b_skipped) >= least
 
 
 def similar_sets(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) whose components are those of all pairs of similar ``classes``."""
     sizes = classes.groupBy("n").agg(F.count("*"), F.avg("met")).collect()
-    boundary = boundary_by_cost([tuple(x) for x in sizes], percent)
-    postings = _postings(classes, boundary, percent)
+    postings = _postings(classes, boundary_by_cost([tuple(x) for x in sizes], percent), percent)
 
     # Long lists are aggregated before they are joined back, so that none lands in one task.
     by_key = Window.partitionBy("key")
-    leader = F.min(F.struct("set_id", "n"))
+    leader = F.max(F.struct("common", "set_id", "n", "skipped"))
     short = postings.where("not long_list").withColumns({"leader": leader.over(by_key), "sets": F.count("*").over(by_key)})
     long = postings.where("long_list")
     long = long.join(long.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("sets")), "key")
-    shared = short.where("sets > 1").unionByName(long.where("sets > 1").select(short.columns))
-    shared = saved(shared.select("key", "set_id", "n", F.col("leader.set_id").alias("leader"), F.col("leader.n").alias("leader_n")), "shared-lists")
-
-    led = shared.where((F.col("set_id") != F.col("leader")) & _alike(F.col("n"), F.col("leader_n"), percent))
-    pairs = saved(led.select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(), "led-pairs")
-    measured = saved(_similarity(docs, classes, pairs, size), "led-similarity")
-    similar = F.col("shared") * 100 >= F.col("total") * percent
-    links = measured.where(similar).select("a", "b")
-    groups = connected_components(links)
-
-    # Distances to the list's first set, as bounds: exact where measured, else from the sizes.
-    far = 1 - F.least("n", "leader_n") / F.greatest("n", "leader_n")
-    measured = measured.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), (1 - F.col("shared") / F.col("total")).alias("distance"))
-    group = groups.select(F.col("node").alias("set_id"), F.col("component").alias("own"))
+    shared = short.where("sets > 1").unionByName(long.where("sets > 1").select(short.columns)).drop("common", "long_list", "sets")
+    shared = saved(shared, "shared-lists")
+
+    led = shared.where(F.col("set_id") != F.col("leader.set_id")).where(_room(F.col("n"), F.col("skipped"), F.col("leader.n"), F.col("leader.skipped"), percent))
+    pairs = saved(led.select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "led-pairs")
+    links = _similar(docs, classes, pairs, size, percent)
+
+    # Of two sets in different groups, one at least is outside the group of the list's leader.
+    group = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("own"))
+    led_by = group.select(F.col("set_id").alias("leader_id"), F.col("own").alias("led"))
     members = (
-        shared.join(measured, ["leader", "set_id"], "left")
+        shared.withColumn("leader_id", F.col("leader.set_id"))
+        .where("set_id <> leader_id")
         .join(group, "set_id", "left")
-        .join(group.select(F.col("set_id").alias("leader"), F.col("own").alias("led")), "leader", "left")
-        .select(
-            "key",
-            "set_id",
-            "n",
-            F.coalesce("own", "set_id").alias("own"),
-            F.coalesce("led", "leader").alias("led"),
-            (F.col("set_id") == F.col("leader")).alias("leads"),
-            F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(F.coalesce("distance", far)).alias("near"),
-            F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0))).alias("far"),
-        )
-        .where("not leads")
+        .join(led_by, "leader_id", "left")
+        .select("key", "set_id", "n", "skipped", F.coalesce("own", "set_id").alias("own"), F.coalesce("led", "leader_id").alias("led"))
+        .where(_room(F.col("n"), F.col("skipped"), F.col("n") * percent / 100, F.lit(0), percent))
     )
     members = saved(members, "list-members")
-    reach = (100 - percent) / 100 + 1e-9
-    outside = members.where("own <> led")
-    inside = members.where("own = led")
-    radius = inside.groupBy("key").agg(F.max("far").alias("radius"))
-    close = outside.join(radius, "key").where(F.col("near") <= F.col("radius") + reach).drop("radius")
-    a, b = F.col("a.set_id"), F.col("b.set_id")
-    may_link = (
-        (F.col("a.own") != F.col("b.own"))
-        & _alike(F.col("a.n"), F.col("b.n"), percent)
-        & (F.col("a.near") - F.col("b.far") <= reach)
-        & (F.col("b.near") - F.col("a.far") <= reach)
-    )
-    ends = F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-    same_key = F.col("a.key") == F.col("b.key")
-    rest = close.alias("a").join(inside.alias("b"), same_key & may_link).select(*ends)
-    rest = rest.unionByName(outside.alias("a").join(outside.alias("b"), same_key & (a < b) & may_link).select(*ends))
-    rest = saved(rest.distinct(), "rest-pairs")
-    if rest.isEmpty():
-        return links
-    return links.unionByName(_similarity(docs, classes, rest, size).where(similar).select("a", "b"))
+    a, b = members.where("own <> led").alias("a"), members.alias("b")
+    once = (F.col("b.own") == F.col("b.led")) | (F.col("a.set_id") < F.col("b.set_id"))
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.own") != F.col("b.own")) & once & _room(*(F.col(f"{x}.{c}") for x in "ab" for c in ("n", "skipped")), percent))
+    rest = rest.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    return links.unionByName(_similar(docs, classes, saved(rest, "rest-pairs"), size, percent))
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -298,7 +281,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
-    schema = "doc_id long, text_key long, n int, key1 long, key2 long, head array<long>, rare int, met double"
+    schema = "doc_id long, text_key long, n int, key1 long, key2 long, head array<long>, rare int, met double, common double"
     heads = saved(docs.mapInArrow(_heads(frequent, size, percent), schema).withColumn("row_id", F.monotonically_increasing_id()), "shingle-heads")
 
     same_set = ["n", "key1", "key2"]
@@ -309,7 +292,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
             F.min("row_id").alias("set_id"),
             F.min("doc_id").alias("least_id"),
             F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_key")).alias("source"),
-            *(F.first(c).alias(c) for c in ("head", "rare", "met")),
+            *(F.first(c).alias(c) for c in ("head", "rare", "met", "common")),
         )
     )
     classes = saved(classes, "shingle-classes")
