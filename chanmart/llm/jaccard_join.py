@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanmart.llm.components import connected_components
-from chanmart.llm.storage import saved
+from chanmart.llm.storage import matching_rows, saved
 from chanmart.llm.words import NOT_SPACE, WordHasher, hash_words, list_array, mix, text_slices
 from chanmart.session import broadcast_if_small
 
@@ -275,8 +275,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     ``docs`` needs ``doc_id`` and ``text``. Words are separated by white space, ASCII letters in
     lower case; a document's set holds its distinct shingles of ``size`` words, or all its words
     as one if it has fewer. Returns one row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (smallest ``doc_id`` that links lead to; null if no linked row has one) and
-    ``row_id`` (unique). Null texts and texts without words have no shingles and link with
+    ``component_id`` (smallest ``doc_id`` that links lead to; null if no linked row has one),
+    ``group_id`` (unique to the group) and ``text_key`` (hash of the text). Null texts and texts without words have no shingles and link with
     nothing. Rows that repeat a ``doc_id`` are compared like any other rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
@@ -299,9 +299,22 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     groups = connected_components(similar_sets(docs, classes, size, percent)).withColumnRenamed("node", "set_id")
     named = classes.select(*same_set, "set_id", "least_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = saved(named.join(lowest, "component").select(*same_set, "component_id"), "shingle-groups")
+    named = saved(named.join(lowest, "component").select(*same_set, "component", "component_id"), "shingle-groups")
     return (
-        heads.select("row_id", "doc_id", *same_set)
+        heads.select("row_id", "doc_id", "text_key", *same_set)
         .join(named, same_set, "left")
-        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row_id")
+        .select(
+            "doc_id",
+            F.col("n").cast("long").alias("n_shingles"),
+            F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+            F.coalesce("component", "row_id").alias("group_id"),
+            "text_key",
+        )
     )
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less all but one of each group: the smallest ``doc_id`` stays."""
+    groups = similar_groups(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    return matching_rows(docs, groups.groupBy("group_id").agg(first).select("first.doc_id", "first.text_key"), "semi").dropDuplicates()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chanmart.llm.storage import saved
 from chanmart.llm.words import ALPHANUMERIC, WordHasher, hash_words, list_array, text_slices
+from chanmart.session import broadcast_if_small
 
 WINDOW = 10
 #: Words of test items that are searched for at once; more take further passes over the index.
@@ -188,3 +189,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
         (F.size("hits") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near"),
     )
+
+
+def uncontaminated_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which no window of ``items`` occurs."""
+    # The rows' own hash stands in for their id, which may be missing or repeat.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    hit = saved(find_phrases(build_index(keyed), items, window, near=0).where(F.size("hits") > 0).select(F.col("doc_id").alias("hit")).distinct(), "contaminated")
+    return docs.join(broadcast_if_small(hit), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("hit"), "left_anti")

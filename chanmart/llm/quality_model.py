@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from chanmart.llm.features import STRUCTURE, Sample, labelled_sample, text_features
 from chanmart.llm.words import WordHasher, text_slices
@@ -92,16 +93,14 @@ class FactorisationMachine:
         return model
 
 
-def _scores(parts, bits):
+def _scores(parts, bits, name):
     def scores(batches):
         model, hasher = FactorisationMachine(*parts.value), WordHasher()
         for batch in text_slices(batches):
             measures, buckets, counts, firsts = text_features(batch.column("text"), hasher, bits)
             z, x = model.inputs(measures, counts, firsts)
             logits, _ = model.logits(z, buckets, x, firsts)
-            columns = [batch.column(c) for c in batch.schema.names if c != "text"]
-            names = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(1 / (1 + np.exp(-np.clip(logits, -50, 50).astype(np.float64))))], [*names, "score"])
+            yield batch.append_column(name, pa.array(1 / (1 + np.exp(-np.clip(logits, -50, 50).astype(np.float64)))))
 
     return scores
 
@@ -111,18 +110,30 @@ def held_out(doc_id: str | Column, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document between 0 and 1: how likely its quality label is 1.
+def with_score(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the column ``name``: how likely, between 0 and 1, each document's quality label is 1.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``. The model
     is fitted on up to TRAINING_DOCUMENTS labelled documents outside the held-out fifth and sees
-    nothing but their texts. Returns one row per input row: ``doc_id``, ``held_out``, ``score``
-    and ``predicted`` (1 from THRESHOLD on). Null texts count as empty and get a score too;
-    without any labels every score is 0.5.
+    nothing but their texts. Null texts count as empty and get a score too; without any labels
+    every score is about 0.5.
     """
     known = labels.where(~held_out("doc_id", 5)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
     model = FactorisationMachine.fit(labelled_sample(docs, known, BITS, TRAINING_DOCUMENTS))
     parts = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights, model.vectors, model.mean, model.spread))
+    return docs.mapInArrow(_scores(parts, BITS, name), StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from THRESHOLD on) of every row of ``docs``."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scored = rows.mapInArrow(_scores(parts, BITS), "doc_id long, score double")
+    scored = with_score(rows, labels, "score")
     return scored.select("doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score reaches THRESHOLD."""
+    name = "quality_score"
+    while name in docs.columns:
+        name += "_"
+    return with_score(docs, labels, name).where(F.col(name) >= THRESHOLD).select(docs.columns)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chanmart.session import new_work_dir
+from chanmart.session import broadcast_if_small, new_work_dir
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -15,3 +16,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matching_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text are in ``found`` (``how`` is "semi") or not in it ("anti").
+
+    ``found`` has ``doc_id`` and ``text_key``, the text's ``xxhash64``; null ids match null ids.
+    All columns of ``docs`` stay, whatever their names.
+    """
+    found = saved(found.select("doc_id", "text_key").distinct(), "found-rows")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).alias("docs")
+    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64(F.col("row.text").cast("string")) == F.col("found.text_key"))
+    return rows.join(broadcast_if_small(found).alias("found"), same, f"left_{how}").select("row.*")
