@@ -38,6 +38,8 @@ PERCENT = 80
 FREQUENT = 200_000
 #: Documents of one partition that must share a shingle for it to be counted as frequent.
 LOCALLY_FREQUENT = 4
+#: Documents that must share a shingle for its list to be aggregated before it is joined, rather than read by one task.
+LONG_LIST = 10_000
 
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -150,7 +152,7 @@ def _heads(frequent, size, percent):
                     pa.array(n.astype(np.int32)),
                     *digests,
                     list_array(pa.array(shingles[head].view(np.int64)), np.concatenate(([0], np.cumsum(length)))),
-                    pa.array(np.bincount(owner, rank[head] == 0, len(n)).astype(np.int32)),
+                    pa.array(np.bincount(owner, counts[rank[head]] < LONG_LIST, len(n)).astype(np.int32)),
                     pa.array(np.bincount(owner, counts[rank[head]], len(n)) / np.maximum(length, 1)),
                     pa.array(np.bincount(row, counts[rank], len(n)) / np.maximum(n, 1)),
                 ],
@@ -207,7 +209,7 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
 
 def _postings(classes: DataFrame, boundary: int, percent: int) -> DataFrame:
     """The lists each set stands in: ``key``; ``long_list``, whether all shingles of the key are
-    frequent; ``skipped``, how many of the set's shingles are not shared if the key's are the first that are."""
+    in LONG_LIST documents or more; ``skipped``, how many of the set's shingles are not shared if the key's are the first that are."""
     rare = F.col("rare")
 
     def entry(key, last, skipped):
