@@ -14,6 +14,8 @@ int64 (offset and size of the three parts, number of ids) and ``b"TPL1"``.
 from __future__ import annotations
 
 import re
+import sys
+import types
 import uuid
 import zlib
 
@@ -31,7 +33,7 @@ BLOCK = 1 << 16
 TAIL = 7 * 8 + len(MAGIC)
 END_ID = 2
 #: Pieces whose ids are remembered at a time.
-REMEMBERED = 400_000
+REMEMBERED = 900_000
 
 
 class Encoder:
@@ -51,8 +53,11 @@ class Encoder:
         rules = json.loads(self.tokenizer.to_str())
         split = rules.get("pre_tokenizer") or {}
         self.by_piece = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not rules.get("normalizer")
-        # The tokenizer does not count the four ASCII separator characters as white space.
-        self.pieces = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+").findall
+        # The tokenizer does not count the four ASCII separator characters as white space. It ends a
+        # word before any mark but an apostrophe, so "word," and "word." share a piece.
+        space, other = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+        word = r" ?[A-Za-zÀ-ÖØ-öø-ƺ]+(?![^\s!-&(-/:-@\[-`{-~])"
+        self.pieces = re.compile(f"{word}| ?{other}+|{space}+(?!{other})|{space}+").findall
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -68,6 +73,14 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python process for ``path``, so that later tasks find known pieces."""
+    held = sys.modules.setdefault("chanmart_encoders", types.ModuleType("chanmart_encoders")).__dict__
+    if path not in held:
+        held[path] = Encoder(path)
+    return held[path]
+
+
 def file_system(uri: str):
     """The pyarrow file system of a path or URI, and the path within it."""
     from pyarrow import fs
@@ -157,7 +170,7 @@ def read_planes(source):
 
 def _write(folder, tokenizer, end_id):
     def write(batches):
-        encoder, writer, sink = Encoder(tokenizer), None, None
+        encode, writer, sink = encoder(tokenizer).ids, None, None
         system, root = file_system(folder)
         part = TaskContext.get().partitionId()
         # A repeated attempt writes a file of its own; only the files that the manifest names count.
@@ -168,7 +181,7 @@ def _write(folder, tokenizer, end_id):
                 sink = system.open_output_stream(f"{root}/{name}")
                 writer = PlaneWriter(sink)
             texts = [x or "" for x in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
                 writer.add(doc_id, ids + end)
         if writer:
             total = writer.close()
