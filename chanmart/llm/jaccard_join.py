@@ -261,7 +261,7 @@ def similar_sets(docs: DataFrame, classes: DataFrame, size: int, percent: int) -
         .join(group, "set_id", "left")
         .join(led_by, "leader_id", "left")
         .select("key", "set_id", "n", "skipped", F.coalesce("own", "set_id").alias("own"), F.coalesce("led", "leader_id").alias("led"))
-        .where(_room(F.col("n"), F.col("skipped"), F.col("n") * percent / 100, F.lit(0), percent))
+        .where((F.col("n") - F.col("skipped")) * 100 >= F.col("n") * percent)
     )
     members = saved(members, "list-members")
     a, b = members.where("own <> led").alias("a"), members.alias("b")
