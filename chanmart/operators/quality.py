@@ -126,8 +126,11 @@ def check_message_engagement(fact_with_engagement: DataFrame) -> DataFrame:
     )
 
 
-def key_checks(raw: DataFrame, channels: DataFrame, dates: DataFrame, fact: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The declared key tests over the raw table, both dimensions and the message fact."""
+def key_checks(raw: DataFrame, channels: DataFrame, dates: DataFrame, fact: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """The declared key tests over the raw table, both dimensions and the message fact.
+
+    ``fact`` is called only by the tests that read the fact, so the others never build it.
+    """
     return {
         "check_raw_id_unique": lambda: check_unique(raw, "id"),
         "check_raw_id_not_null": lambda: check_not_null(raw, "id", ["id", "message_id", "channel_name", "loaded_at"]),
@@ -137,21 +140,21 @@ def key_checks(raw: DataFrame, channels: DataFrame, dates: DataFrame, fact: Data
         ),
         "check_date_key_unique": lambda: check_unique(dates, "date_key"),
         "check_date_key_not_null": lambda: check_not_null(dates, "date_key", ["date_key", "total_messages"]),
-        "check_message_key_unique": lambda: check_unique(fact, "message_key"),
+        "check_message_key_unique": lambda: check_unique(fact(), "message_key"),
         "check_message_key_not_null": lambda: check_not_null(
-            fact, "message_key", ["message_key", "channel_key", "message_id"]
+            fact(), "message_key", ["message_key", "channel_key", "message_id"]
         ),
         "check_fct_channel_key_not_null": lambda: check_not_null(
-            fact, "channel_key", ["message_key", "channel_name", "channel_id"]
+            fact(), "channel_key", ["message_key", "channel_name", "channel_id"]
         ),
         "check_fct_channel_relationship": lambda: check_relationship(
-            fact, "channel_key", channels, "channel_key", ["message_key", "channel_key"]
+            fact(), "channel_key", channels, "channel_key", ["message_key", "channel_key"]
         ),
         "check_fct_date_key_not_null": lambda: check_not_null(
-            fact, "date_key", ["message_key", "channel_key", "message_timestamp"]
+            fact(), "date_key", ["message_key", "channel_key", "message_timestamp"]
         ),
         "check_fct_date_relationship": lambda: check_relationship(
-            fact, "date_key", dates, "date_key", ["message_key", "date_key"]
+            fact(), "date_key", dates, "date_key", ["message_key", "date_key"]
         ),
     }
 

@@ -31,8 +31,8 @@ def csv_to_raw_messages(spark: SparkSession, root: str, raw_table: str | None =
     raw_table = raw_table or f"{new_work_dir(spark, 'raw-from-csv')}/raw_messages"
     base = next_id_base(spark, raw_table)
     rows = exports.csv_to_raw_messages(read_table(spark, root, "message_exports"), base)
-    rows.write.mode("append").option("mergeSchema", "true").parquet(raw_table)
-    return spark.read.parquet(raw_table).where(f"id > {base}")
+    rows.write.mode("append").parquet(raw_table)
+    return spark.read.option("mergeSchema", "true").parquet(raw_table).where(f"id > {base}")
 
 
 def photo_message_ids(spark: SparkSession, root: str) -> DataFrame:

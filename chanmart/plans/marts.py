@@ -188,7 +188,7 @@ def _key_checks(spark: SparkSession, root: str) -> dict:
         raw_messages(spark, root),
         dimensions.dim_channels(rows),
         dimensions.dim_dates(rows),
-        fct_messages(spark, root),
+        lambda: fct_messages(spark, root),
     )
 
 

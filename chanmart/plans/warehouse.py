@@ -82,7 +82,7 @@ def quality_checks(spark: SparkSession, raw_messages: DataFrame, out_root: str)
             staged, broadcast_if_small(marts["dim_channels"]), broadcast_if_small(marts["dim_dates"])
         )
     )
-    checks = quality.key_checks(raw_messages, marts["dim_channels"], marts["dim_dates"], marts["fct_messages"])
+    checks = quality.key_checks(raw_messages, marts["dim_channels"], marts["dim_dates"], lambda: marts["fct_messages"])
     checks["check_message_content"] = lambda: quality.check_message_content(full)
     checks["check_message_engagement"] = lambda: quality.check_message_engagement(full)
     return checks
@@ -123,7 +123,7 @@ def quality_report(spark: SparkSession, raw_messages: DataFrame, out_root: str)
             {"check_message_content": quality.content_broken(), "check_message_engagement": quality.engagement_broken()},
         ),
     ]
-    keyed = quality.key_checks(raw_messages, channels, dates, fact)
+    keyed = quality.key_checks(raw_messages, channels, dates, lambda: fact)
     separate = {
         name: keyed[name]
         for name in (

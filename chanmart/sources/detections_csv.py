@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from chanmart.schemas import BBOX, DETECTIONS_CSV, RAW_DETECTIONS
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": "", "lineSep": "\n"}
+# Edge spaces are kept, and an empty string is written in quotes, so that it is not read back as null.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
 
 
 def bbox_text(bbox) -> F.Column:
@@ -30,7 +38,8 @@ def write_detections_csv(detections: DataFrame, path: str) -> None:
 
 def read_detections_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a detections CSV folder with declared types, parsing the box text back to numbers."""
-    rows = spark.read.schema(DETECTIONS_CSV).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    # With a null marker that no field holds, only fields without quotes are read as null when empty.
+    rows = spark.read.schema(DETECTIONS_CSV).options(**CSV_OPTIONS, multiLine="true", nullValue="\0").csv(path)
     return rows.select(
         "message_id",
         "image_filename",

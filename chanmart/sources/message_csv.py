@@ -75,6 +75,7 @@ def write_message_csv(exports: DataFrame, out_root: str) -> DataFrame:
         .drop("row_no")
         .write.partitionBy("export_file")
         .options(**WRITE_OPTIONS)
+        .option("maxRecordsPerFile", 0)  # one part file for each run, whatever the session says
         .csv(staging)
     )
     _move_part_files(staging, out_root.rstrip("/"))
