@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanmart.functions.numeric import round_ratio
 from chanmart.functions.paths import photo_channel
 from chanmart.functions.text import like_pattern_for_spark
 
@@ -216,3 +217,38 @@ def duplicate_raw_loads(raw: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("channel_name", "message_id", "copies", "first_id", "last_id", "first_loaded_at", "last_loaded_at")
     )
+
+
+def channel_engagement_rollup(staged: DataFrame) -> DataFrame:
+    """Views, forwards and replies per channel and month, with the share of messages that carry media.
+
+    ``staged`` must keep the raw counters. Missing counters count as 0; undated messages form a
+    month of their own, NULL. ``media_percentage`` is a fraction from 0 to 1.
+    """
+    totals = [F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0))).alias(f"total_{c}") for c in ("views", "forwards", "replies")]
+    return (
+        staged.groupBy("channel_name", F.date_format("message_timestamp", "yyyy-MM").alias("year_month"))
+        .agg(F.count(F.lit(1)).alias("total_messages"), *totals, F.count_if(F.col("has_media")).alias("_media"))
+        .withColumn("media_percentage", round_ratio(F.col("_media"), F.col("total_messages")))
+        .drop("_media")
+    )
+
+
+def stale_channels(raw: DataFrame, tracked: DataFrame, as_of: str, days: int = 3) -> DataFrame:
+    """Active tracked channels without a message in the ``days`` before ``as_of``, a zone-less timestamp.
+
+    The time of posting counts, so reloading old messages does not hide a broken collector. A
+    channel without any dated message is stale too, with NULL in both other columns.
+    ``age_days`` counts whole periods of 24 hours.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    # One row per channel name leaves the scan's side before anything is joined.
+    newest = raw.groupBy("channel_name").agg(F.max("message_date").cast("timestamp_ntz").alias("last_message_date"))
+    active = tracked.where("active").select("channel_username", F.regexp_replace("channel_username", "^@", "").alias("channel_name"))
+    age = F.timestamp_diff("DAY", F.col("last_message_date"), now)
+    fresh = F.col("last_message_date") >= now - F.make_dt_interval(F.lit(days))
+    return (
+        active.join(newest, "channel_name", "left")
+        .where(~F.coalesce(fresh, F.lit(False)))
+        .select("channel_username", "last_message_date", age.cast("int").alias("age_days"))
+    )

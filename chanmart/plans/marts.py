@@ -167,6 +167,16 @@ def latest_per_channel(spark: SparkSession, root: str, n: int = reports.LATEST_P
     return reports.latest_per_channel(raw_messages(spark, root), read_table(spark, root, "tracked_channels"), n)
 
 
+def channel_engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly engagement totals of each channel."""
+    return reports.channel_engagement_rollup(staged(spark, root, facts.RAW_COUNTERS))
+
+
+def stale_channels(spark: SparkSession, root: str, as_of: str, days: int = 3) -> DataFrame:
+    """Tracked channels whose newest message is older than ``days`` at ``as_of``."""
+    return reports.stale_channels(raw_messages(spark, root), read_table(spark, root, "tracked_channels"), as_of, days)
+
+
 def media_paths(spark: SparkSession, root: str, photo_dir: str = reports.PHOTO_DIR) -> DataFrame:
     """Photo file path per staged message."""
     return reports.media_paths(staged(spark, root), photo_dir)
