@@ -137,14 +137,23 @@ def detect_for_messages(
     paths is broadcast when a count shows it is small, so photo bytes are not shuffled.
     """
     pairs = photos_for_messages(exports, photos)
+    return manifest_rows(pairs, run_detector(named_photos(pairs, photos), detector_factory), class_names)
+
+
+def named_photos(pairs: DataFrame, photos: DataFrame) -> DataFrame:
+    """The photos that ``pairs`` name, once each, as ``run_detector`` takes them."""
     wanted = broadcast_if_small(pairs.select(F.col("image_path").alias("file_path")).distinct())
-    needed = photos.join(wanted, "file_path", "left_semi").select(
+    return photos.join(wanted, "file_path", "left_semi").select(
         F.col("file_path").alias("image_path"),
         base_name(F.col("file_path")).alias("image_filename"),
         F.lit(None).cast("long").alias("message_id"),
         "content",
     )
-    boxes = explode_detections(run_detector(needed, detector_factory), class_names)
+
+
+def manifest_rows(pairs: DataFrame, per_photo: DataFrame, class_names: list[str]) -> DataFrame:
+    """A row for every message and box of its photo."""
+    boxes = explode_detections(per_photo, class_names)
     return pairs.join(boxes.drop("message_id"), "image_path", "inner").select(
         "message_id", "image_path", "detected_object_class", "confidence_score"
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from chanmart.functions import calendar
 from chanmart.functions.numeric import guarded_ratio, round_ratio
-from chanmart.session import broadcast_if_small, checkpointed
+
+#: Binary logarithm of the number of registers in a distinct-count sketch.
+SKETCH_BITS = 14
 
 
 def dim_channels(staged: DataFrame) -> DataFrame:
@@ -73,54 +75,26 @@ def daily_stats(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_stats(
-    staged: DataFrame, relative_error: float = 0.01, exact_below: int = 1000, coarse_error: float = 0.05
-) -> DataFrame:
-    """As ``daily_stats`` for the counts, with HyperLogLog++ estimates of the distinct counts.
+def approx_daily_stats(staged: DataFrame) -> DataFrame:
+    """As ``daily_stats`` for the counts, with estimates of the distinct counts.
 
     Exact distinct counts expand every row once per counted column before the shuffle; a
-    sketch keeps a fixed-size state per date instead. At small counts a sketch can be off by
-    one (two ids sharing a register), a large relative error, and a precise sketch is costly
-    to merge. So a cheap coarse sketch (``coarse_error``) first sorts the days: days it puts
-    below ``exact_below`` are counted exactly (they have few distinct (date, id) pairs, and
-    only those cross the shuffle); the other days get a precise sketch (``relative_error``)
-    over their own rows. A day put on the wrong side is still counted well: exactly, or by a
-    precise sketch near the threshold.
+    sketch keeps a state of bounded size per date instead. Small sketches hold the ids' hashes
+    themselves and so count exactly; large ones are within about 1%.
     """
-    dated = staged.where(F.col("message_date").isNotNull())
-    coarse = (
-        dated.groupBy(F.col("message_date").alias("date_key"))
+
+    def distinct(column):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))).cast("double")
+
+    return (
+        staged.where(F.col("message_date").isNotNull())
+        .groupBy(F.col("message_date").alias("date_key"))
         .agg(
             F.count(F.lit(1)).alias("total_messages"),
-            F.approx_count_distinct("channel_id", coarse_error).alias("_channels"),
-            F.approx_count_distinct("sender_id", coarse_error).alias("_senders"),
+            distinct("channel_id").alias("approx_active_channels"),
+            distinct("sender_id").alias("approx_active_senders"),
         )
     )
-    coarse = checkpointed(coarse)
-    is_small = (F.col("_channels") < exact_below) | (F.col("_senders") < exact_below)
-    small = broadcast_if_small(coarse.where(is_small).select(F.col("date_key").alias("_day")))
-    large = broadcast_if_small(coarse.where(~is_small).select(F.col("date_key").alias("_day")))
-
-    def per_day(days: DataFrame, channels, senders) -> DataFrame:
-        return (
-            dated.join(days, F.col("message_date") == F.col("_day"), "left_semi")
-            .groupBy(F.col("message_date").alias("_day"))
-            .agg(channels.alias("_c"), senders.alias("_s"))
-        )
-
-    exact = per_day(small, F.count_distinct("channel_id"), F.count_distinct("sender_id"))
-    precise = per_day(
-        large,
-        F.approx_count_distinct("channel_id", relative_error),
-        F.approx_count_distinct("sender_id", relative_error),
-    )
-    counted = exact.unionByName(precise)
-    return coarse.join(counted, F.col("date_key") == F.col("_day"), "left").select(
-        "date_key",
-        "total_messages",
-        F.col("_c").cast("double").alias("approx_active_channels"),
-        F.col("_s").cast("double").alias("approx_active_senders"),
-    )
 
 
 def dim_dates(staged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanmart.functions.numeric import round_ratio
-from chanmart.functions.paths import photo_channel
+from chanmart.functions.paths import base_name, photo_channel
 from chanmart.functions.text import like_pattern_for_spark
 
 
@@ -252,3 +252,38 @@ def stale_channels(raw: DataFrame, tracked: DataFrame, as_of: str, days: int = 3
         .where(~F.coalesce(fresh, F.lit(False)))
         .select("channel_username", "last_message_date", age.cast("int").alias("age_days"))
     )
+
+
+def collection_audit(exports: DataFrame, raw: DataFrame, photos: DataFrame) -> DataFrame:
+    """What became of every exported message: whether the raw table has it and its photo was downloaded.
+
+    One row per channel (lower case, without a leading '@') and message number. ``photo_status``
+    is 'none' if no export row names a photo, 'present' if a named photo exists and is not
+    empty, else 'missing'. ``export_rows`` counts the message's export rows.
+    """
+    name = F.when(F.col("media_path") != "", base_name(F.col("media_path")))
+    rows = exports.select(F.lower(F.regexp_replace("channel_username", "^@", "")).alias("channel_name"), "message_id", name.alias("_photo"))
+    stored = photos.where(F.length("content") > 0).select(base_name(F.col("file_path")).alias("_photo"), F.lit(True).alias("_stored")).distinct()
+    # Exports are aggregated per photo name first, so a photo named often meets the join once.
+    named = rows.groupBy("channel_name", "message_id", "_photo").agg(F.count(F.lit(1)).alias("_rows")).join(stored, "_photo", "left")
+    seen = named.groupBy("channel_name", "message_id").agg(
+        F.sum("_rows").alias("export_rows"), F.count("_photo").alias("_named"), F.count("_stored").alias("_found")
+    )
+    loaded = raw.select(F.lower("channel_name").alias("_channel"), F.col("message_id").alias("_number")).distinct()
+    same = F.col("channel_name").eqNullSafe(F.col("_channel")) & F.col("message_id").eqNullSafe(F.col("_number"))
+    status = F.when(F.col("_named") == 0, "none").when(F.col("_found") > 0, "present").otherwise("missing")
+    return seen.join(loaded.withColumn("_in_raw", F.lit(True)), same, "left").select(
+        "channel_name", "message_id", "export_rows", F.coalesce("_in_raw", F.lit(False)).alias("in_raw"), status.alias("photo_status")
+    )
+
+
+def published_reports(fact: DataFrame, detection_fact: DataFrame, query: str, limit: int = TOP_PRODUCTS_LIMIT) -> DataFrame:
+    """Top products, daily activity of every channel and a message search in one table; ``report`` names each row's report."""
+    products = top_products(detection_counts(detection_fact), limit).withColumnRenamed("mention_count", "total")
+    activity = channel_daily_activity(fact.where("channel_name IS NOT NULL")).withColumnRenamed("message_count", "total")
+    parts = {"top_products": products, "channel_activity": activity, "search_messages": search_messages(fact, query)}
+    united = None
+    for name, rows in parts.items():
+        part = rows.withColumn("report", F.lit(name))
+        united = part if united is None else united.unionByName(part, allowMissingColumns=True)
+    return united.select("report", "product_name", "channel_name", "date", "message_id", "message_text", "message_timestamp", "total")

@@ -270,3 +270,8 @@ def check_message_content(spark: SparkSession, root: str) -> DataFrame:
 def check_message_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows breaking an engagement consistency rule."""
     return quality.check_message_engagement(facts.fct_messages_full(fact_with_extras(spark, root)))
+
+
+def collection_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each exported message reached the raw table and has its photo."""
+    return reports.collection_audit(read_table(spark, root, "message_exports"), raw_messages(spark, root), read_table(spark, root, "photos"))

@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanmart.operators import dimensions, facts, quality, staging
-from chanmart.plans.lake_load import load_message_lake
+from chanmart.operators import dimensions, exports, facts, quality, reports, staging
+from chanmart.plans import marts
+from chanmart.plans.lake_load import load_message_lake, next_id_base
+from chanmart.schemas import RAW_MESSAGE_COLUMNS
 from chanmart.session import broadcast_if_small, new_work_dir
 from chanmart.sources.detections_csv import load_detections
+from chanmart.sources.message_csv import read_message_csv
 
 STAGED_VIEW = "stg_messages"
 MARTS = ["dim_channels", "dim_dates", "fct_messages", "fct_image_detections"]
@@ -188,3 +191,62 @@ def quality_report_from_tables(spark: SparkSession, root: str, out_root: str | N
     out_root = out_root or new_work_dir(spark, "warehouse")
     build_warehouse_from_tables(spark, root, out_root)
     return quality_report(spark, spark.read.parquet(f"{root}/raw_messages.parquet"), out_root)
+
+
+def fct_messages_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replace the table ``fct_messages`` under ``out_root`` with the message fact."""
+    return materialize(marts.fct_messages(spark, root), "fct_messages", "table", out_root or new_work_dir(spark, "warehouse"))
+
+
+def fct_messages_full_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replace the table ``fct_messages`` under ``out_root`` with the message fact of every declared column."""
+    return materialize(marts.fct_messages_full(spark, root), "fct_messages", "table", out_root or new_work_dir(spark, "warehouse"))
+
+
+def fct_image_detections_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replace the table ``fct_image_detections`` under ``out_root`` with the detection fact."""
+    return materialize(marts.fct_image_detections(spark, root), "fct_image_detections", "table", out_root or new_work_dir(spark, "warehouse"))
+
+
+def publish_reports(spark: SparkSession, root: str, query: str, out_root: str | None = None) -> DataFrame:
+    """Store the marts once, then answer the published reports from the stored tables alone."""
+    out_root = out_root or new_work_dir(spark, "warehouse")
+    build_warehouse_from_tables(spark, root, out_root)
+    stored = read_marts(spark, out_root)
+    return reports.published_reports(stored["fct_messages"], stored["fct_image_detections"], query)
+
+
+def refresh_from_exports(
+    spark: SparkSession, csv_root: str, raw_messages_table: str, raw_detections: DataFrame, out_root: str
+) -> DataFrame:
+    """The collection job: append the scraper's CSV rows to the raw table, rebuild the marts, run the tests.
+
+    Every CSV line becomes a raw row, repeated lines too. Returns the messages per channel and
+    day of the new message fact.
+    """
+    rows = exports.csv_to_raw_messages(read_message_csv(spark, csv_root), next_id_base(spark, raw_messages_table))
+    rows.select(RAW_MESSAGE_COLUMNS).write.mode("append").parquet(raw_messages_table)
+    raw = spark.read.parquet(raw_messages_table)
+    build_warehouse(spark, raw, raw_detections, out_root)
+    quality_report(spark, raw, out_root).write.mode("overwrite").parquet(f"{out_root}/quality_report")
+    return reports.channel_daily_activity(read_marts(spark, out_root)["fct_messages"])
+
+
+def remove_repeated_loads(spark: SparkSession, raw_messages_table: str, removed_table: str) -> DataFrame:
+    """Keep each message's first load in the raw table and set the others aside in ``removed_table``.
+
+    Rows are copies when channel and ``raw_data`` are equal as text; the smallest ``id`` stays.
+    The kept rows are written to the shared work folder before they replace the table, so a run
+    that fails while replacing it leaves a whole copy there. Returns the repaired table.
+    """
+    raw = spark.read.parquet(raw_messages_table)
+    copies = ["channel_name", F.sha2("raw_data", 256)]
+    # Only digests and ids are grouped, combined before the shuffle; then rows are told apart by id.
+    first = raw.groupBy(*copies).agg(F.min("id").alias("id")).select("id")
+    work = new_work_dir(spark, "repeated-loads")
+    first.write.parquet(f"{work}/first")
+    first = broadcast_if_small(spark.read.parquet(f"{work}/first"))
+    raw.join(first, "id", "left_semi").write.parquet(f"{work}/kept")
+    raw.join(first, "id", "left_anti").write.mode("overwrite").parquet(removed_table)
+    spark.read.parquet(f"{work}/kept").write.mode("overwrite").parquet(raw_messages_table)
+    return spark.read.parquet(raw_messages_table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/chanmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def settings(spark: SparkSession, **values: str):
+    """Session settings for the jobs started within the block, put back afterwards; '__' in a name stands for a dot."""
+    names = {key.replace("__", "."): value for key, value in values.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def read_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``root``, or the catalog table ``name`` when ``root`` is None."""
     if root is None:

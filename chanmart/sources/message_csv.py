@@ -8,15 +8,18 @@ keeps quoted multi-line text, doubled quotes, spaces and empty fields exactly.
 from __future__ import annotations
 
 import csv
+import io
+import json
 import uuid
+from itertools import zip_longest
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanmart.schemas import MESSAGE_CSV, MESSAGE_CSV_COLUMNS, MESSAGE_CSV_HEADER
-from chanmart.session import broadcast_if_small
-from chanmart.sources.files import _filesystem, _root_path
+from chanmart.sources.files import _filesystem, _root_path, read_files
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -120,68 +123,54 @@ def read_message_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> Dat
     )
 
 
+def _csv_records(batches):
+    # Fields may be of any length; the module's own limit is 128 KB.
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for path, content in zip(batch.column("file_path").to_pylist(), batch.column("content")):
+            lines = (line for line in csv.reader(io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8")) if line)
+            header, records = next(lines, []), []
+            for line in lines:
+                record = dict(zip_longest(header, line[: len(header)]))
+                if len(line) > len(header):
+                    record["null"] = line[len(header) :]
+                records.append(json.dumps(record, ensure_ascii=False))
+                if len(records) == 10_000:
+                    yield pa.RecordBatch.from_pydict({"source_file": [path] * len(records), "record": records})
+                    records = []
+            if records:
+                yield pa.RecordBatch.from_pydict({"source_file": [path] * len(records), "record": records})
+
+
+def read_csv_records(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Every record of the CSV files under ``root`` as a JSON object keyed by its own file's header.
+
+    Returns ``source_file`` (path relative to ``root``) and ``record``. Values are strings,
+    unchanged but for line breaks, which read as LF; missing last fields are null, and fields
+    beyond the header form a list under the key "null". A name that the header repeats keeps its
+    last value. Blank lines, empty files and files with a header only give nothing. A quoted
+    field may hold line breaks, so a file is not split: one task reads it whole.
+    """
+    files = read_files(spark, root, glob, include_empty=False)
+    return files.select("file_path", "content").mapInArrow(_csv_records, "source_file string, record string")
 
-def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Every CSV row under ``root`` as strings, each file read with its own header, united by name.
 
-    Files may order or name their columns differently; a column a file lacks is NULL in its
-    rows, an empty field is '', and repeated rows are kept. The result also carries
-    ``source_file``, the file's path relative to ``root``.
+def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """``read_csv_records`` as columns: ``source_file``, then every header name of any file in sorted order.
 
-    Two scans, both parallel by file: the first finds each file's header line (only the
-    distinct header layouts, a handful, reach the driver); the second reads every record once
-    as positional strings, and each record is then keyed by its own file's header.
+    A column that a file lacks is NULL in its rows, an empty field is '', and repeated rows are
+    kept. Fields beyond the header stand in the column "null" as a JSON list. The files are read
+    twice, first for the names, of which only the distinct ones reach the driver.
     """
-    marker = _root_path(root) + "/"
-    path = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    relative = decoded.substr(F.locate(marker, decoded) + F.lit(len(marker)), F.lit(1 << 30))
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(root)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(relative.alias("source_file"), F.monotonically_increasing_id().alias("_order"), "value")
-    )
-    headers = lines.groupBy("source_file").agg(F.min_by("value", "_order").alias("header_line"))
-    distinct_lines = sorted(row[0] for row in headers.select("header_line").distinct().collect())
-    layouts = {line: next(csv.reader([line])) for line in distinct_lines}
-    if not layouts:
-        return spark.createDataFrame([], "source_file string")
-    names = []
-    for header in layouts.values():
-        names += [n for n in header if n not in names]
-    width = max(len(h) for h in layouts.values())
-    layout_table = F.broadcast(
-        spark.createDataFrame(list(layouts.items()), "header_line string, names array<string>")
-    )
-    positional = ", ".join(f"_c{i} string" for i in range(width))
-    records = (
-        spark.read.schema(positional)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .csv(root)
-        .select(relative.alias("source_file"), F.monotonically_increasing_id().alias("_order"), "*")
-    )
-    # The first record of each file is its header. A file is read whole by one task, so
-    # numbering records within their file groups no more rows than that task already held.
-    in_file = Window.partitionBy("source_file").orderBy("_order")
-    keyed = (
-        records.withColumn("_record", F.row_number().over(in_file))
-        .where(F.col("_record") > 1)
-        .join(broadcast_if_small(headers.withColumnRenamed("source_file", "_hfile")), F.col("source_file") == F.col("_hfile"))
-        .join(layout_table, "header_line")
-    )
-    values = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(width)])
-    row_map = F.map_from_arrays(F.col("names"), F.slice(values, 1, F.size("names")))
-    return keyed.select(
-        "source_file",
-        *[F.when(F.array_contains("names", n), F.element_at(row_map, F.lit(n))).alias(n) for n in names],
-    )
+    records = read_csv_records(spark, root, glob).select("source_file", F.from_json("record", "map<string,string>").alias("fields"))
+    names = sorted(row[0] for row in records.select(F.explode(F.map_keys("fields"))).distinct().collect())
+    return records.select("source_file", *[F.try_element_at("fields", F.lit(name)).alias(name) for name in names])
+
+
+def combine_csvs_to_json(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write all CSV records under ``root`` to ``out`` as UTF-8 JSON Lines, replacing what is there; returns the written lines as ``record``."""
+    read_csv_records(spark, root).select("record").write.mode("overwrite").text(out)
+    return spark.read.text(out).withColumnRenamed("value", "record")
 
 
 def write_json(df: DataFrame, path: str, keep_nulls: bool = False) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chanmart.operators import ingest, staging
 from chanmart.schemas import RAW_DETECTIONS, RAW_MESSAGES
+from chanmart.session import settings
 from chanmart.sources.files import _root_path, empty_files
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -144,6 +145,10 @@ def lake_ingest_stream(
     ledger = f"{checkpoint.rstrip('/')}_ids"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        with settings(batch.sparkSession, **ingest.REPEATED_KEYS):
+            load(batch, batch_id)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         base = id_floor
         try:

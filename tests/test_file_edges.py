@@ -4,6 +4,7 @@ import pytest
 
 from chanmart.operators import ingest
 from chanmart.plans import lake_load, marts
+from chanmart.session import settings
 from chanmart.sources import detections_csv, message_csv
 
 
@@ -17,6 +18,13 @@ from chanmart.sources import detections_csv, message_csv
         ('{"id": 1}{"id": 2}', "invalid_json", None),
         ('{"id": 1},{"id": 2}', "invalid_json", None),
         ('{"id": 1}] x', "invalid_json", None),
+        ('[{"id": 1}],["x"]]', "invalid_json", None),
+        ("[{'id': 1}]", "invalid_json", None),
+        ('[{"id": NaN}]', "invalid_json", None),
+        ('[{"id": 1, "id": 2}]', None, 1),
+        ('[{"id": 1}, "{}"]', "not_object", None),
+        ('[{"id": 1}, null]', "not_object", None),
+        ("7", "not_object", None),
         ("", "invalid_json", None),
         ('[{"id": 1, "text": "a literal \\\\u0000 stays"}]', None, 1),
         ('[{"id": 1, "text": "a real \\u0000 does not"}]', "bad_value", None),
@@ -25,7 +33,8 @@ from chanmart.sources import detections_csv, message_csv
 )
 def test_lake_file_is_taken_or_rejected_whole(spark, text, reason, messages):
     files = spark.createDataFrame([("lake/a/messages/2024-01-01/shop.json", text.encode())], "file_path string, content binary")
-    (row,) = ingest.parse_lake_files(files).selectExpr("reason", "size(msgs) AS n").collect()
+    with settings(spark, **ingest.REPEATED_KEYS):
+        (row,) = ingest.parse_lake_files(files).selectExpr("reason", "size(msgs) AS n").collect()
     assert row.reason == reason
     if messages is not None:
         assert row.n == messages
@@ -63,3 +72,20 @@ def test_raw_id_checks_do_not_build_the_fact(spark, sf0001, monkeypatch):
     monkeypatch.setattr(marts, "fct_messages", lambda *_: pytest.fail("the fact is not needed"))
     assert marts.check_raw_id_not_null(spark, sf0001).count() == 0
     assert marts.check_raw_id_unique(spark, sf0001).count() == 0
+
+
+def test_csv_records_keep_every_field(spark, tmp_path):
+    (tmp_path / "deep" / "er").mkdir(parents=True)
+    (tmp_path / "deep" / "er" / "a.csv").write_bytes('"two\r\nlines",b,b\r\n" x ",é,"1 ""2"""\r\n\r\nshort\r\n1,2,3,4,\r\n'.encode())
+    (tmp_path / "b.csv").write_text("c\n\n1\n1\n")
+    (tmp_path / "header.csv").write_text("c,d\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "other.csv.bak").write_text("c\n2\n")
+    written = message_csv.combine_csvs_to_json(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(row.record for row in written.collect()) == [
+        '{"c": "1"}',
+        '{"c": "1"}',
+        '{"two\\nlines": " x ", "b": "1 \\"2\\""}',
+        '{"two\\nlines": "1", "b": "3", "null": ["4", ""]}',
+        '{"two\\nlines": "short", "b": null}',
+    ]

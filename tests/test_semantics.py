@@ -184,8 +184,8 @@ def test_audit_time_can_be_fixed(spark):
     assert df.first()["updated_at"] == at
 
 
-def test_approx_distincts_switch_to_sketches_for_large_days(spark):
-    # Made-up rows: one day with 3,000 senders (sketched), one with 5 (counted exactly).
+def test_approx_distincts_are_close_on_small_and_large_days(spark):
+    # Made-up rows: one day with 3,000 senders, one with 5.
     rows = [raw_row(i, sender=i, date=dt.datetime(2024, 5, 6, 10)) for i in range(1, 3001)]
     rows += [raw_row(10_000 + i, sender=i, date=dt.datetime(2024, 5, 7, 10)) for i in range(5)]
     got = {r["date_key"]: r for r in dimensions.approx_daily_stats(staging.stage_messages(raw_df(spark, rows))).collect()}
