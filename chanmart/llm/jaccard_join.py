@@ -17,7 +17,9 @@ room for enough others. Equal sets count as one. In each list every set is first
 with the one whose shingles are the most common, as the original of a group of edited copies
 is; that is linear in the list's length and joins up most of such a group. Pairs that are
 still in different groups are then compared as well, so the components are those of the full
-join.
+join. Before two whole sets are brought together for that, a bitmap of each is: every shingle
+flips one bit, so bitmaps that differ in more bits than similar sets may in shingles rule the
+pair out.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ LOCALLY_FREQUENT = 4
 #: Documents that must share a shingle for its list to be aggregated before it is joined, rather than read by one task.
 LONG_LIST = 10_000
 
+#: Bits of the bitmaps that rule out pairs.
+BITMAP = 1024
+
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -122,6 +127,15 @@ def least_shared(n, percent):
     return -(-n * percent // 100)
 
 
+def bitmaps(shingles: np.ndarray, row: np.ndarray, rows: int) -> pa.ListArray:
+    """For each set BITMAP bits, as 64-bit numbers, of which every shingle flips one."""
+    flipped, times = np.unique(row * BITMAP + (shingles % np.uint64(BITMAP)).astype(np.int64), return_counts=True)
+    flipped = flipped[times % 2 == 1]
+    bits = np.zeros(rows * BITMAP // 8, np.uint8)
+    np.bitwise_or.at(bits, flipped >> 3, (1 << (flipped & 7)).astype(np.uint8))
+    return list_array(pa.array(bits.view(np.int64)), np.arange(rows + 1) * (BITMAP // 64))
+
+
 def _heads(frequent, size, percent):
     def heads(batches):
         ranked, counts = frequent.value
@@ -155,8 +169,9 @@ def _heads(frequent, size, percent):
                     pa.array(np.bincount(owner, counts[rank[head]] < LONG_LIST, len(n)).astype(np.int32)),
                     pa.array(np.bincount(owner, counts[rank[head]], len(n)) / np.maximum(length, 1)),
                     pa.array(np.bincount(row, counts[rank], len(n)) / np.maximum(n, 1)),
+                    bitmaps(shingles, row, len(n)),
                 ],
-                ["doc_id", "text_key", "n", "key1", "key2", "head", "rare", "met", "common"],
+                ["doc_id", "text_key", "n", "key1", "key2", "head", "rare", "met", "common", "bits"],
             )
 
     return heads
@@ -207,6 +222,16 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
     return saved(met.where(F.col("shared") * 100 >= together * percent).select("a", "b").distinct(), "similar-pairs")
 
 
+def _possible(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that their bitmaps do not rule out."""
+    a, b = (classes.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
+    differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    # Of sets that share s of their shingles, all but 2 s are in one only; s is least at the threshold.
+    both = F.col("a_n") + F.col("b_n")
+    most = both - 2 * F.ceil(both * percent / (100 + percent) - 1e-9)
+    return pairs.join(a, "a").join(b, "b").where(differ <= most).select("a", "b")
+
+
 def _postings(classes: DataFrame, boundary: int, percent: int) -> DataFrame:
     """The lists each set stands in: ``key``; ``long_list``, whether all shingles of the key are
     in LONG_LIST documents or more; ``skipped``, how many of the set's shingles are not shared if the key's are the first that are."""
@@ -268,7 +293,7 @@ def similar_sets(docs: DataFrame, classes: DataFrame, size: int, percent: int) -
     once = (F.col("b.own") == F.col("b.led")) | (F.col("a.set_id") < F.col("b.set_id"))
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.own") != F.col("b.own")) & once & _room(*(F.col(f"{x}.{c}") for x in "ab" for c in ("n", "skipped")), percent))
     rest = rest.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
-    return links.unionByName(_similar(docs, classes, saved(rest, "rest-pairs"), size, percent))
+    return links.unionByName(_similar(docs, classes, saved(_possible(classes, rest, percent), "rest-pairs"), size, percent))
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -283,7 +308,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
-    schema = "doc_id long, text_key long, n int, key1 long, key2 long, head array<long>, rare int, met double, common double"
+    schema = "doc_id long, text_key long, n int, key1 long, key2 long, head array<long>, rare int, met double, common double, bits array<long>"
     heads = saved(docs.mapInArrow(_heads(frequent, size, percent), schema).withColumn("row_id", F.monotonically_increasing_id()), "shingle-heads")
 
     same_set = ["n", "key1", "key2"]
@@ -294,7 +319,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
             F.min("row_id").alias("set_id"),
             F.min("doc_id").alias("least_id"),
             F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_key")).alias("source"),
-            *(F.first(c).alias(c) for c in ("head", "rare", "met", "common")),
+            *(F.first(c).alias(c) for c in ("head", "rare", "met", "common", "bits")),
         )
     )
     classes = saved(classes, "shingle-classes")
