@@ -4,16 +4,15 @@ The standard library's parser streams a page's events; every block of text becom
 with its length and the tags in it. Articles have long lines with few tags, menus and lists of
 links the opposite. The text-to-tag ratios are smoothed with a Gaussian along the page, so that a
 short paragraph shares its neighbours' weight, and lines above a threshold form clusters.
-The element that holds nearly all text of the clusters is the content region. All its lines
-are kept, short ones too, except those in parts whose tag or name says that they are no
-content (navigation, forms, adverts, comments and the like).
+The innermost element that holds all clusters, or the article around it, is the content region.
+All its lines are kept, short ones too, except those in parts whose tag or name says that they
+are no content (navigation, forms, adverts, comments and the like).
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,7 +36,6 @@ BOILERPLATE = frozenset(
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 SPREAD = 1.5
 THRESHOLD = 0.5
-MOST_TEXT = 0.9
 
 
 class Line:
@@ -54,6 +52,7 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []
         self.lines: list[Line] = []
         self.regions = 0
+        self.articles: set[int] = set()
         self.line: Line | None = None
 
     def current(self) -> Line:
@@ -80,6 +79,8 @@ class Lines(HTMLParser):
             self.line = None
         if tag not in EMPTY:
             self.regions += tag in REGIONS
+            if tag in ("article", "main"):
+                self.articles.add(self.regions)
             self.open.append((tag, self.regions if tag in REGIONS else 0, content))
         self.current().tags += 1
 
@@ -123,14 +124,12 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = smoothed([len(text) / max(1, line.tags) if line.content else 0.0 for text, line in lines])
     mean = sum(ratios) / len(ratios)
-    chosen = [(len(text), line) for (text, line), ratio in zip(lines, ratios) if line.content and ratio >= THRESHOLD * mean]
+    chosen = [line for (_, line), ratio in zip(lines, ratios) if line.content and ratio >= THRESHOLD * mean]
     if not chosen:
-        chosen = [(len(text), line) for text, line in lines if line.content]
-    held: Counter[int] = Counter()
-    for size, line in chosen:
-        held.update(dict.fromkeys(line.regions, size))
-    # Regions are numbered as they open, so the last one that holds enough is the innermost.
-    region = max((r for r, size in held.items() if size >= MOST_TEXT * sum(size for size, _ in chosen)), default=0)
+        chosen = [line for _, line in lines if line.content]
+    # Regions are numbered as they open, so the last ones are the innermost.
+    around = set(chosen[0].regions).intersection(*(line.regions for line in chosen))
+    region = max(around & parser.articles or around, default=0)
     return "\n".join(text for text, line in lines if line.content and (not region or region in line.regions))
 
 
