@@ -6,13 +6,15 @@ links the opposite. The text-to-tag ratios are smoothed with a Gaussian along th
 short paragraph shares its neighbours' weight, and lines above a threshold form clusters.
 The innermost element that holds all clusters, or the article around it, is the content region.
 All its lines are kept, short ones too, except those in parts whose tag or name says that they
-are no content (navigation, forms, adverts, comments and the like).
+are no content (navigation, forms, adverts, comments and the like). A name alone does not decide:
+wrappers have names like "has-sidebar" too, so a part around an article or most of the text stays.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,9 +41,9 @@ THRESHOLD = 0.5
 
 
 class Line:
-    def __init__(self, regions: tuple[int, ...], content: bool):
+    def __init__(self, regions: tuple[int, ...], content: bool, named: tuple[int, ...]):
         self.parts: list[str] = []
-        self.tags, self.regions, self.content = 0, regions, content
+        self.tags, self.regions, self.content, self.named = 0, regions, content, named
 
 
 class Lines(HTMLParser):
@@ -49,16 +51,23 @@ class Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
+        #: Tag, region, whether it can be content, and the parts with names of BOILERPLATE that it is in.
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []
         self.lines: list[Line] = []
         self.regions = 0
         self.articles: set[int] = set()
+        self.named = 0
+        #: The named parts around each main element, and around each article without such a name, by region.
+        self.around_main: set[int] = set()
+        self.around: dict[int, tuple[int, ...]] = {}
         self.line: Line | None = None
 
+    def inside(self) -> tuple[bool, tuple[int, ...]]:
+        return self.open[-1][2:] if self.open else (True, ())
+
     def current(self) -> Line:
         if self.line is None:
-            regions = tuple(number for _, number, _ in self.open if number)
-            self.line = Line(regions, not self.open or self.open[-1][2])
+            self.line = Line(tuple(number for _, number, *_ in self.open if number), *self.inside())
             self.lines.append(self.line)
         return self.line
 
@@ -67,21 +76,30 @@ class Lines(HTMLParser):
             self.current().parts.append(" ")
         closed = SELF_CLOSING.get(tag)
         if closed:
-            while self.open and (self.open[-1][0] in closed or self.open[-1][0] in INLINE and any(t in closed for t, _, _ in self.open)):
+            while self.open and (self.open[-1][0] in closed or self.open[-1][0] in INLINE and any(t in closed for t, *_ in self.open)):
                 self.open.pop()
-        content = not self.open or self.open[-1][2]
+        content, parts = self.inside()
+        named = False
         if content:
-            named = {w.lower() for key, value in attrs if key in ("class", "id", "role") and value for w in NAME_WORDS(value)}
+            words = {w.lower() for key, value in attrs if key in ("class", "id", "role") and value for w in NAME_WORDS(value)}
             hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and value and "display:none" in value.replace(" ", "") for key, value in attrs)
-            header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
-            content = not (tag in NEVER_CONTENT or header or hidden or tag not in ("html", "body", "article", "main") and named & BOILERPLATE)
-        if tag not in INLINE or content != (not self.open or self.open[-1][2]):
+            header = tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+            content = not (tag in NEVER_CONTENT or header or hidden)
+            named = not words.isdisjoint(BOILERPLATE)
+            if named and tag not in ("html", "body", "article", "main"):
+                self.named += 1
+                parts += (self.named,)
+        if tag not in INLINE or (content, parts) != self.inside():
             self.line = None
         if tag not in EMPTY:
             self.regions += tag in REGIONS
             if tag in ("article", "main"):
                 self.articles.add(self.regions)
-            self.open.append((tag, self.regions if tag in REGIONS else 0, content))
+                if content and tag == "main":
+                    self.around_main.update(parts)
+                elif content and not named:
+                    self.around[self.regions] = parts
+            self.open.append((tag, self.regions if tag in REGIONS else 0, content, parts))
         self.current().tags += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -91,11 +109,11 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         self.current().tags += 1
-        if any(t == tag for t, _, _ in self.open):
-            before = self.open[-1][2]
+        if any(t == tag for t, *_ in self.open):
+            before = self.inside()
             while self.open.pop()[0] != tag:
                 pass
-            if tag not in INLINE or before != (not self.open or self.open[-1][2]):
+            if tag not in INLINE or before != self.inside():
                 self.line = None
         elif tag not in INLINE:
             self.line = None
@@ -113,6 +131,35 @@ def smoothed(ratios: list[float], spread: float = SPREAD) -> list[float]:
     return [sum(w * x for w, x in zip(weights, padded[i : i + 2 * reach + 1])) / total for i in range(len(ratios))]
 
 
+def clusters(lines: list[tuple[str, Line]]) -> list[tuple[str, Line]]:
+    """The content lines with much text for their tags, or all if none has."""
+    ratios = smoothed([len(text) / max(1, line.tags) if line.content else 0.0 for text, line in lines])
+    least = THRESHOLD * sum(ratios) / max(1, len(ratios))
+    content = [(text, line, ratio) for (text, line), ratio in zip(lines, ratios) if line.content]
+    return [(text, line) for text, line, ratio in content if ratio >= least] or [(text, line) for text, line, _ in content]
+
+
+def kept_parts(page: Lines, lines: list[tuple[str, Line]]) -> set[int]:
+    """Parts that are content in spite of their names.
+
+    These hold a main element, an article, or most text of the clusters. Comments and teasers are
+    often marked as articles too, and adverts can be longer than a short article, so the last
+    two count only while no article is beside such parts.
+    """
+    kept = set(page.around_main)
+    articles = {page.around[region] for _, line in lines if line.content for region in line.regions if region in page.around}
+    while articles and not any(kept.issuperset(parts) for parts in articles):
+        kept |= {next(part for part in parts if part not in kept) for parts in articles}
+    free = {region for _, line in lines if line.content and kept.issuperset(line.named) for region in line.regions} & page.articles
+    free = free & page.around.keys() or free
+    held: Counter[int] = Counter()
+    dense = clusters(lines)
+    for text, line in dense:
+        if not free or free.intersection(line.regions):
+            held.update(dict.fromkeys(line.named, len(text)))
+    return kept | {part for part, size in held.items() if 2 * size > sum(len(text) for text, _ in dense)}
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one on each line, white space made single spaces. Empty if it has none."""
     parser = Lines()
@@ -120,13 +167,13 @@ def main_text(html: str | None) -> str:
     parser.close()
     lines = [(" ".join("".join(line.parts).split()), line) for line in parser.lines]
     lines = [(text, line) for text, line in lines if text]
-    if not any(line.content for _, line in lines):
-        return ""
-    ratios = smoothed([len(text) / max(1, line.tags) if line.content else 0.0 for text, line in lines])
-    mean = sum(ratios) / len(ratios)
-    chosen = [line for (_, line), ratio in zip(lines, ratios) if line.content and ratio >= THRESHOLD * mean]
+    if parser.named:
+        kept = kept_parts(parser, lines)
+        for _, line in lines:
+            line.content = line.content and kept.issuperset(line.named)
+    chosen = [line for _, line in clusters(lines)]
     if not chosen:
-        chosen = [line for _, line in lines if line.content]
+        return ""
     # Regions are numbered as they open, so the last ones are the innermost.
     around = set(chosen[0].regions).intersection(*(line.regions for line in chosen))
     region = max(around & parser.articles or around, default=0)
