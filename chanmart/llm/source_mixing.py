@@ -83,21 +83,29 @@ def _posteriors(parts):
     return posteriors
 
 
-def rates(posteriors: np.ndarray, start: float, residuals: list[np.ndarray]) -> np.ndarray:
-    """Every document's rate after the steps whose residuals are given; never below 0."""
-    rate = np.full(len(posteriors), start)
+def least_rates(posteriors: np.ndarray, whole: np.ndarray | None) -> np.ndarray:
+    """1 for documents at least as likely in a domain of the mask ``whole`` as in any other, else 0."""
+    if whole is None:
+        return np.zeros(len(posteriors))
+    return (posteriors.max(axis=1, initial=0, where=whole) >= posteriors.max(axis=1, initial=0, where=~whole)).astype(float)
+
+
+def rates(posteriors: np.ndarray, start: float, residuals: list[np.ndarray], whole: np.ndarray | None = None) -> np.ndarray:
+    """Every document's rate after the steps whose residuals are given; never below its least rate."""
+    least = least_rates(posteriors, whole)
+    rate = np.maximum(least, start)
     for residual in residuals:
-        rate = np.maximum(0, rate - (posteriors @ residual + CLOSENESS * (rate - start)) / (1 + CLOSENESS))
+        rate = np.maximum(least, rate - (posteriors @ residual + CLOSENESS * (rate - start)) / (1 + CLOSENESS))
     return rate
 
 
-def _expected(start, residuals):
+def _expected(start, residuals, whole):
     def expected(batches):
         """Expected tokens of each domain at the current rates."""
         total = None
         for batch in batches:
             chances = batch.column("posteriors").flatten().to_numpy().reshape(batch.num_rows, -1)
-            own = (rates(chances, start, residuals) * batch.column("n_tokens").to_numpy()) @ chances
+            own = (rates(chances, start, residuals, whole) * batch.column("n_tokens").to_numpy()) @ chances
             total = own if total is None else total + own
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(total)], ["domain", "tokens"])
@@ -105,16 +113,16 @@ def _expected(start, residuals):
     return expected
 
 
-def _rated(start, residuals):
+def _rated(start, residuals, whole):
     def rated(batches):
         for batch in batches:
             chances = batch.column("posteriors").flatten().to_numpy().reshape(batch.num_rows, -1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(chances, start, residuals))], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(chances, start, residuals, whole))], [*batch.schema.names, "rate"])
 
     return rated
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], size: float = 1.0) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], size: float = 1.0, keep_wanted: bool = False) -> DataFrame:
     """Rates at which documents should appear for domains to have their ``targets`` as shares of all tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``domain`` (a name in
@@ -123,6 +131,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     of the text), ``n_tokens`` (words), ``posteriors`` (in the order of ``targets``), ``rate``, and
     ``copies``: the rate rounded up or down by a fixed hash of the document, so that copies add up
     to the rates. Null texts count as empty. Without labels, all domains are equally likely.
+    With ``keep_wanted``, documents that are at least as likely in a domain with a positive target as
+    in any other have a rate of 1 or more, and the other documents' rates make up for it.
     """
     names = list(targets)
     wanted = np.array([max(0.0, targets[name]) for name in names])
@@ -137,13 +147,15 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     members = saved(rows.mapInArrow(_posteriors(parts), "doc_id long, text_key long, n_tokens long, posteriors array<double>"), "domain-members")
 
-    def expected(start, residuals):
+    whole = wanted > 0 if keep_wanted else None
+
+    def expected(start, residuals, whole=whole):
         found = np.zeros(len(names))
-        for k, tokens in members.select("n_tokens", "posteriors").mapInArrow(_expected(start, residuals), "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect():
+        for k, tokens in members.select("n_tokens", "posteriors").mapInArrow(_expected(start, residuals, whole), "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect():
             found[k] = tokens
         return found
 
-    available = expected(1.0, [])
+    available = expected(1.0, [], None)
     some = wanted > 0
     total = size * float((available[some] / wanted[some]).min())
     start, residuals = total / max(available.sum(), 1.0), []
@@ -151,7 +163,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
         for _ in range(STEPS):
             # Scaled by what is there, so that small domains move as fast as large ones.
             residuals.append((expected(start, residuals) - total * wanted) / np.maximum(available, 1.0))
-    rated = members.mapInArrow(_rated(start, residuals), "doc_id long, text_key long, n_tokens long, posteriors array<double>, rate double")
+    rated = members.mapInArrow(_rated(start, residuals, whole), "doc_id long, text_key long, n_tokens long, posteriors array<double>, rate double")
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text_key"), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
@@ -159,6 +171,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 def mixed_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], size: float = 1.0) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the mix takes at least once.
 
-    None is repeated, so that a mix made after deduplication stays free of duplicates.
+    None is repeated, so that a mix made after deduplication stays free of duplicates. Documents
+    that most likely belong to a domain with a positive target all stay, and so does every document
+    if there are no labels.
     """
-    return matching_rows(docs, mixing_rates(docs, labels, targets, size).where("copies = 0"), "anti")
+    return matching_rows(docs, mixing_rates(docs, labels, targets, size, keep_wanted=True).where("copies = 0"), "anti")
