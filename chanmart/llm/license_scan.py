@@ -4,11 +4,14 @@ All templates form one generalised suffix automaton over words. Reading a docume
 gives, at every word, the longest run of words ending there that occurs in any template, in
 time that does not depend on the number of templates. Long runs are then chained: runs of the
 same template that follow each other in both texts, a few other words apart at most, cover one
-span of it, so a notice is recognised with words changed, dropped or inserted.
+span of it, so a notice is recognised with words changed, dropped or inserted. The words that tell
+licences apart (their names, versions and terms) must be among those covered.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,24 +21,53 @@ from chanmart.llm.words import ALPHANUMERIC, WordHasher, hash_of, hash_words, te
 
 #: Phrases that are reported wherever their words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+#: Spellings of the terms of Creative Commons licences.
+TERMS = {"nc": ["noncommercial", "non commercial"], "sa": ["sharealike", "share alike"], "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"]}
+
+
+def creative_commons(*terms: str) -> list[str]:
+    """Notices of the Attribution licence with these terms, of version 4.0 and of any version."""
+    names = [" ".join(("attribution", *spelt)) for spelt in product(*(TERMS[term] for term in terms))]
+    return [" ".join(("licensed under cc by", *terms, "4 0")), *(f"licensed under a creative commons {name} {end}" for name in names for end in ("4 0 international license", "license"))]
+
+
+def gnu(name: str, version: str) -> list[str]:
+    """Notices of a GNU licence of one version."""
+    return [
+        f"licensed under the gnu {name} version {version}",
+        f"it under the terms of the gnu {name} version {version} as published by the free software foundation",
+        f"it under the terms of the gnu {name} as published by the free software foundation either version {version} of the license",
+    ]
+
+
 #: Usual notices and opening clauses of common licences.
 TEMPLATES = {
+    "agpl-3.0": gnu("affero general public license", "3"),
     "apache-2.0": [
         "licensed under the apache license version 2 0",
         "you may not use this file except in compliance with the license you may obtain a copy of the license at",
         "distributed on an as is basis without warranties or conditions of any kind either express or implied",
     ],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
-    "cc-by-nc": ["licensed under cc by nc 4 0", "licensed under a creative commons attribution noncommercial 4 0 international license"],
-    "cc-by-sa": ["licensed under cc by sa 4 0", "licensed under a creative commons attribution sharealike 4 0 international license"],
-    "gpl-3.0": [
-        "licensed under the gnu general public license version 3",
-        "it under the terms of the gnu general public license as published by the free software foundation",
-    ],
+    "cc-by": creative_commons(),
+    "cc-by-nc": creative_commons("nc"),
+    "cc-by-nc-nd": creative_commons("nc", "nd"),
+    "cc-by-nc-sa": creative_commons("nc", "sa"),
+    "cc-by-nd": creative_commons("nd"),
+    "cc-by-sa": creative_commons("sa"),
+    "gpl-2.0": gnu("general public license", "2"),
+    "gpl-3.0": gnu("general public license", "3"),
     "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
+    "lgpl-2.0": gnu("library general public license", "2"),
+    "lgpl-2.1": gnu("lesser general public license", "2 1"),
+    "lgpl-3.0": gnu("lesser general public license", "3"),
     "mit": ["released under the mit license", "licensed under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software"],
     "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license"],
 }
+#: Words that a notice must have if its template does, besides the number of a version; those of
+#: VARIANTS must not stand in a notice whose template lacks them.
+NAMES = frozenset("apache general mit mozilla".split())
+VARIANTS = frozenset("affero lesser library nc nd sa".split()) | {word for spellings in TERMS.values() for text in spellings for word in text.split() if word not in ("no", "non", "share", "works")}
 #: Shortest run of words that is chained, and most words left out between two runs of a chain.
 SHORTEST_RUN = 3
 LARGEST_GAP = 6
@@ -106,31 +138,68 @@ class Automaton:
         return found
 
 
-def best_chains(runs: list[tuple[int, int, int]], automaton: Automaton) -> dict[int, int]:
-    """For each sequence, the most of its words that one chain of runs covers."""
-    best: dict[int, int] = {}
-    chains: dict[int, list[tuple[int, int, int]]] = {}
+def chains(runs: list[tuple[int, int, int]], automaton: Automaton) -> dict[int, list[tuple[int, tuple]]]:
+    """For each sequence, the chain that covers most of it up to each run: words covered, and their stretches.
+
+    A stretch is its last word in the text, its length, and its last word in the sequence.
+    """
+    found: dict[int, list[tuple[int, tuple]]] = {}
+    recent: dict[int, list[tuple[int, tuple]]] = {}
     for end, length, state in runs:
         for number, place in automaton.ends[state].items():
-            own = length
-            recent = [c for c in chains.get(number, []) if end - length - c[0] <= LARGEST_GAP]
-            for at, last, covered in recent:
-                if last < place:
-                    own = max(own, covered + min(length, end - at, place - last))
-            chains[number] = [*recent, (end, place, own)]
-            best[number] = max(best.get(number, 0), own)
-    return best
+            own = length, ((end, length, place),)
+            near = [c for c in recent.get(number, []) if end - length - c[1][-1][0] <= LARGEST_GAP]
+            for covered, parts in near:
+                at, _, last = parts[-1]
+                more = min(length, end - at, place - last)
+                if more > 0 and covered + more > own[0]:
+                    own = covered + more, (*parts, (end, more, place))
+            recent[number] = [*near, own]
+            found.setdefault(number, []).append(own)
+    return found
+
+
+class Templates:
+    """The words of all templates, numbered, and what a notice of each must have."""
+
+    def __init__(self, number: dict[str, int]):
+        self.labels, texts = zip(*((label, text.split()) for label, own in TEMPLATES.items() for text in own))
+        self.sequences = [[number[w] for w in text] for text in texts]
+        self.automaton = Automaton(self.sequences)
+        self.needed = [{k for k, w in enumerate(text) if w in NAMES | VARIANTS or k and text[k - 1] == "version"} for text in texts]
+        self.variants = {number[w] for w in VARIANTS}
+
+    def notices(self, words: np.ndarray, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """(first word, end, template, share covered) of every notice in a text.
+
+        A notice whose words all belong to a larger one is a part of it and left out.
+        """
+        able = []
+        for number, every in chains(runs, self.automaton).items():
+            for covered, parts in every:
+                share = covered / len(self.sequences[number])
+                if share >= COVERED and self.needed[number] <= {k for _, n, place in parts for k in range(place - n + 1, place + 1)}:
+                    own = {k for end, n, _ in parts for k in range(end - n + 1, end + 1)}
+                    if not any(k not in own and int(words[k]) in self.variants for k in range(min(own), max(own))):
+                        able.append((-covered, -share, number, own))
+        found, holders = [], {}
+        for _, share, number, own in sorted(able, key=lambda x: x[:3]):
+            over = [holders.get(k, set()) for k in own]
+            if not set.intersection(*over) and not any(self.labels[found[k][2]] == self.labels[number] for k in set().union(*over)):
+                for k in own:
+                    holders.setdefault(k, set()).add(len(found))
+                found.append((min(own), max(own) + 1, number, -share))
+        return sorted(found)
 
 
 def _scan(batches):
     hasher = WordHasher()
-    labels, sequences = zip(*((label, text.split()) for label, texts in TEMPLATES.items() for text in texts))
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    vocabulary = sorted({w for s in [*sequences, *(p for p, _ in phrases)] for w in s})
+    vocabulary = sorted({w for s in [*(text.split() for own in TEMPLATES.values() for text in own), *(p for p, _ in phrases)] for w in s})
     hashes = np.array([hash_of(w) for w in vocabulary], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     ranked, number = hashes[order], {vocabulary[k]: i for i, k in enumerate(order)}
-    automaton = Automaton([[number[w] for w in s] for s in sequences])
+    templates = Templates(number)
     phrases = [([number[w] for w in words], label) for words, label in phrases]
     for batch in text_slices(batches):
         found, firsts = hash_words(batch.column("text"), ALPHANUMERIC, hasher)
@@ -157,14 +226,13 @@ def _scan(batches):
         long = stops - begins >= SHORTEST_RUN
         runs: dict[int, list] = {}
         for begin, stop in zip(begins[long].tolist(), stops[long].tolist()):
-            runs.setdefault(int(row[begin]), []).extend((begin + end, length, state) for end, length, state in automaton.runs(words[begin:stop].tolist()))
+            runs.setdefault(int(row[begin]), []).extend((begin + end, length, state) for end, length, state in templates.automaton.runs(words[begin:stop].tolist()))
         out = []
         for doc, places in enumerate(base):
             scores = {label: 1.0 for _, label in places}
-            for sequence, covered in best_chains(runs.get(doc, []), automaton).items():
-                share = covered / len(sequences[sequence])
-                if share >= COVERED:
-                    scores[labels[sequence]] = max(scores.get(labels[sequence], 0), min(1.0, share))
+            for _, _, template, share in templates.notices(words[firsts[doc] : firsts[doc + 1]], runs[doc]) if doc in runs else []:
+                label = templates.labels[template]
+                scores[label] = max(scores.get(label, 0), share)
             starts = [start for start, _ in places]
             own = ",".join(sorted({label for _, label in places}))
             out.append((int(n[doc]), len(places), min(starts, default=None), max(starts, default=None), own, ",".join(sorted(scores)), max(scores.values(), default=0.0)))
@@ -178,7 +246,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word`` (number of places of PHRASES, and
     the first words of the first and last, from 0, else null); ``base_labels``; ``labels`` (also
-    those of TEMPLATES that a chain covers to at least COVERED); ``score`` (largest share
+    those of TEMPLATES that a notice covers to at least COVERED); ``score`` (largest share
     covered, 1 for a phrase). Null and empty texts have no words and no labels.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
