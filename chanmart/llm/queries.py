@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanmart.llm import exact_dedup, html_text, jaccard_join, language_model, license_scan, phrase_index, quality_model, secret_scan, source_mixing, token_planes
-from chanmart.session import new_work_dir, read_table
+from chanmart.llm import exact_dedup, html_text, jaccard_join, language_id, language_model, license_scan, phrase_index, quality_model, secret_scan, source_mixing, token_planes, vector_codes
+from chanmart.session import broadcast_if_small, new_work_dir, read_table
 
 #: Shares of all tokens that the labelled domains should have in the mixed corpus.
 TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
@@ -74,3 +75,24 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality_model.quality_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def coded_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's code and error, its label's total error, and a checksum of the codebooks.
+
+    Embeddings that are null or not finite are left out.
+    """
+    coded = vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    totals = coded.rows.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    rows = coded.rows.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("same_label")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, by a model that learns from two thirds of the documents with a known one."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    model = language_id.train(docs.where(~held_out).select("doc_id", "text", F.col("lang").alias("language")))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
