@@ -31,7 +31,8 @@ TEXTS_PER_LANGUAGE = 1_000
 BUCKET_BITS = 14
 LONGEST = 4
 DIMENSIONS = 8
-EPOCHS = 6
+#: Batches that the fit takes, however few texts there are.
+STEPS = 800
 RATE = 5.0
 BATCH = 32
 #: Share of the accepted texts whose language should be right.
@@ -132,8 +133,9 @@ def fit(languages: np.ndarray, firsts: np.ndarray, buckets: np.ndarray, shares:
         at = np.concatenate([np.arange(firsts[t], firsts[t + 1]) for t in texts])
         return buckets[at], shares[at, None], np.concatenate(([0], np.cumsum(firsts[texts + 1] - firsts[texts])))
 
-    for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
+    epochs = -(-STEPS * BATCH // max(len(fitted), 1))
+    for epoch in range(epochs):
+        rate = RATE * (1 - epoch / epochs)
         for texts in np.array_split(random.permutation(fitted), -(-len(fitted) // BATCH)):
             bucket, share, starts = entries(texts)
             mean = np.zeros((len(texts), DIMENSIONS), np.float32)
