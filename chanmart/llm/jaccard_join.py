@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanmart.llm.components import connected_components
-from chanmart.llm.storage import matching_rows, saved
+from chanmart.llm.storage import discard, matching_rows, saved
 from chanmart.llm.words import NOT_SPACE, WordHasher, hash_words, list_array, mix, text_slices
 from chanmart.session import broadcast_if_small
 
@@ -43,9 +43,6 @@ LOCALLY_FREQUENT = 4
 #: Documents that must share a shingle for its list to be aggregated before it is joined, rather than read by one task.
 LONG_LIST = 10_000
 
-#: Bits of the bitmaps that rule out pairs.
-BITMAP = 1024
-
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -127,13 +124,21 @@ def least_shared(n, percent):
     return -(-n * percent // 100)
 
 
-def bitmaps(shingles: np.ndarray, row: np.ndarray, rows: int) -> pa.ListArray:
-    """For each set BITMAP bits, as 64-bit numbers, of which every shingle flips one."""
-    flipped, times = np.unique(row * BITMAP + (shingles % np.uint64(BITMAP)).astype(np.int64), return_counts=True)
+def bitmaps(shingles: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
+    """For each set a bitmap as 64-bit numbers, of which every shingle flips one bit.
+
+    A bitmap has the next power of two of at least two bits a shingle. Bits are dealt so that
+    the exclusive or of its halves is the set's bitmap of half the size.
+    """
+    n = np.diff(firsts)
+    width = 1 << np.ceil(np.log2(np.maximum(n / 32, 1))).astype(np.int64)
+    bounds = np.concatenate(([0], np.cumsum(width)))
+    row = np.repeat(np.arange(len(n)), n)
+    flipped, times = np.unique(bounds[row] * 64 + (shingles & (width[row] * 64 - 1).astype(np.uint64)).astype(np.int64), return_counts=True)
     flipped = flipped[times % 2 == 1]
-    bits = np.zeros(rows * BITMAP // 8, np.uint8)
+    bits = np.zeros(bounds[-1] * 8, np.uint8)
     np.bitwise_or.at(bits, flipped >> 3, (1 << (flipped & 7)).astype(np.uint8))
-    return list_array(pa.array(bits.view(np.int64)), np.arange(rows + 1) * (BITMAP // 64))
+    return list_array(pa.array(bits.view(np.int64)), bounds)
 
 
 def _heads(frequent, size, percent):
@@ -169,7 +174,7 @@ def _heads(frequent, size, percent):
                     pa.array(np.bincount(owner, counts[rank[head]] < LONG_LIST, len(n)).astype(np.int32)),
                     pa.array(np.bincount(owner, counts[rank[head]], len(n)) / np.maximum(length, 1)),
                     pa.array(np.bincount(row, counts[rank], len(n)) / np.maximum(n, 1)),
-                    bitmaps(shingles, row, len(n)),
+                    bitmaps(shingles, firsts),
                 ],
                 ["doc_id", "text_key", "n", "key1", "key2", "head", "rare", "met", "common", "bits"],
             )
@@ -219,17 +224,26 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
     right = sets.where("not_b = 0").select(F.col("set_id").alias("b"), F.col("shingles").alias("b_set"))
     met = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("a_set", "b_set")))
     together = F.size("a_set") + F.size("b_set") - F.col("shared")
-    return saved(met.where(F.col("shared") * 100 >= together * percent).select("a", "b").distinct(), "similar-pairs")
+    similar = saved(met.where(F.col("shared") * 100 >= together * percent).select("a", "b").distinct(), "similar-pairs")
+    discard(wanted, sets)
+    return similar
 
 
 def _possible(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` that their bitmaps do not rule out."""
     a, b = (classes.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
-    differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+
+    def halved(bits, other):
+        # Similar sets are close in size, so one bitmap is at most twice as long as the other.
+        half = F.size(other)
+        folded = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > half, folded).otherwise(F.col(bits))
+
+    differ = F.aggregate(F.zip_with(halved("a_bits", "b_bits"), halved("b_bits", "a_bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     # Of sets that share s of their shingles, all but 2 s are in one only; s is least at the threshold.
     both = F.col("a_n") + F.col("b_n")
     most = both - 2 * F.ceil(both * percent / (100 + percent) - 1e-9)
-    return pairs.join(a, "a").join(b, "b").where(differ <= most).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(F.coalesce(differ <= most, F.lit(True))).select("a", "b")
 
 
 def _postings(classes: DataFrame, boundary: int, percent: int) -> DataFrame:
@@ -274,7 +288,8 @@ def similar_sets(docs: DataFrame, classes: DataFrame, size: int, percent: int) -
     shared = saved(shared, "shared-lists")
 
     led = shared.where(F.col("set_id") != F.col("leader.set_id")).where(_room(F.col("n"), F.col("skipped"), F.col("leader.n"), F.col("leader.skipped"), percent))
-    pairs = saved(led.select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "led-pairs")
+    pairs = led.select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    pairs = saved(_possible(classes, pairs, percent), "led-pairs")
     links = _similar(docs, classes, pairs, size, percent)
 
     # Of two sets in different groups, one at least is outside the group of the list's leader.
@@ -289,11 +304,15 @@ def similar_sets(docs: DataFrame, classes: DataFrame, size: int, percent: int) -
         .where((F.col("n") - F.col("skipped")) * 100 >= F.col("n") * percent)
     )
     members = saved(members, "list-members")
+    discard(shared, pairs)
     a, b = members.where("own <> led").alias("a"), members.alias("b")
     once = (F.col("b.own") == F.col("b.led")) | (F.col("a.set_id") < F.col("b.set_id"))
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.own") != F.col("b.own")) & once & _room(*(F.col(f"{x}.{c}") for x in "ab" for c in ("n", "skipped")), percent))
     rest = rest.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
-    return links.unionByName(_similar(docs, classes, saved(_possible(classes, rest, percent), "rest-pairs"), size, percent))
+    rest = saved(_possible(classes, rest, percent), "rest-pairs")
+    links = links.unionByName(_similar(docs, classes, rest, size, percent))
+    discard(members, rest)
+    return links
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -319,17 +338,20 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
             F.min("row_id").alias("set_id"),
             F.min("doc_id").alias("least_id"),
             F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_key")).alias("source"),
-            *(F.first(c).alias(c) for c in ("head", "rare", "met", "common", "bits")),
+            *(F.first(c).alias(c) for c in ("head", "rare", "met", "bits")),
+            F.floor(F.log2(F.first("common") + 1) * 16).cast("int").alias("common"),
         )
     )
     classes = saved(classes, "shingle-classes")
+    rows = saved(heads.select("row_id", "doc_id", "text_key", *same_set), "shingle-rows")
+    discard(heads)
     groups = connected_components(similar_sets(docs, classes, size, percent)).withColumnRenamed("node", "set_id")
     named = classes.select(*same_set, "set_id", "least_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = saved(named.join(lowest, "component").select(*same_set, "component", "component_id"), "shingle-groups")
+    discard(classes)
     return (
-        heads.select("row_id", "doc_id", "text_key", *same_set)
-        .join(named, same_set, "left")
+        rows.join(named, same_set, "left")
         .select(
             "doc_id",
             F.col("n").cast("long").alias("n_shingles"),
@@ -342,6 +364,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, less all but one of each group: the smallest ``doc_id`` stays."""
-    groups = similar_groups(docs)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
-    return matching_rows(docs, groups.groupBy("group_id").agg(first).select("first.doc_id", "first.text_key"), "semi").dropDuplicates()
+    rows = similar_groups(docs).groupBy("group_id", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n")).alias("first")
+    first = saved(rows.groupBy("group_id").agg(first).select("first.*"), "first-documents")
+    kept = matching_rows(docs, first.where("n = 1"), "semi")
+    repeated = first.where("n > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matching_rows(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))

@@ -196,4 +196,5 @@ def uncontaminated_documents(docs: DataFrame, items: DataFrame, window: int = WI
     # The rows' own hash stands in for their id, which may be missing or repeat.
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
     hit = saved(find_phrases(build_index(keyed), items, window, near=0).where(F.size("hits") > 0).select(F.col("doc_id").alias("hit")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(hit), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("hit"), "left_anti")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).alias("docs")
+    return rows.join(broadcast_if_small(hit).alias("found"), F.xxhash64("row.doc_id", "row.text") == F.col("found.hit"), "left_anti").select("row.*")

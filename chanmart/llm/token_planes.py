@@ -37,10 +37,11 @@ REMEMBERED = 900_000
 
 
 class Encoder:
-    """Token ids of texts from a tokenizer file.
+    """Token ids of texts from a tokenizer file, as the library gives them for whole texts.
 
     Byte-level tokenizers never join a word to the white space that follows it, so texts are cut
-    there and each different piece is encoded once; others encode whole texts.
+    there and each different piece is encoded once; others encode whole texts, and so are
+    texts that hold a special token like an end mark, as it also cuts the white space around it.
     """
 
     def __init__(self, path: str):
@@ -49,10 +50,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         rules = json.loads(self.tokenizer.to_str())
         split = rules.get("pre_tokenizer") or {}
         self.by_piece = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not rules.get("normalizer")
+        self.special = [token["content"] for token in rules.get("added_tokens", [])]
         # The tokenizer does not count the four ASCII separator characters as white space. It ends a
         # word before any mark but an apostrophe, so "word," and "word." share a piece.
         space, other = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -64,13 +65,17 @@ class Encoder:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if not self.by_piece:
             return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        cut = [self.pieces(text) for text in texts]
+        whole = {i for i, text in enumerate(texts) if any(token in text for token in self.special)}
+        cut = [[] if i in whole else self.pieces(text) for i, text in enumerate(texts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set().union(*cut).difference(self.known))
         for piece, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(x.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        for i in whole:
+            found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
 
 def encoder(path: str) -> Encoder:
