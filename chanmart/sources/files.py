@@ -151,6 +151,35 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
     )
 
 
+def hadoop_folder(spark: SparkSession, path: str):
+    """Spark's own file system for ``path``, and a function that makes paths within it."""
+    context = spark.sparkContext
+    make = context._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(context._jsc.hadoopConfiguration()), make
+
+
+def publish_files(spark: SparkSession, written: str, table: str) -> None:
+    """Move the Parquet files that a job wrote to ``written``, a folder of its own, into ``table``.
+
+    Jobs that append to one folder at the same time would delete each other's unfinished
+    files; with a folder each they don't meet. If a move fails, the files moved before it are taken back.
+    """
+    files, path = hadoop_folder(spark, table)
+    moved = []
+    try:
+        for status in files.listStatus(path(written)):
+            name = status.getPath().getName()
+            if name.endswith(".parquet"):
+                if not files.rename(status.getPath(), path(f"{table}/{name}")):
+                    raise OSError(f"cannot move {name} to {table}")
+                moved.append(name)
+    except Exception:
+        for name in moved:
+            files.rename(path(f"{table}/{name}"), path(f"{written}/{name}"))
+        raise
+    files.delete(path(written), True)
+
+
 def parquet_column_max(spark: SparkSession, table: str, column: str) -> int | None:
     """Largest value of an integer column of a Parquet table, read from file footers.
 
