@@ -7,8 +7,8 @@ DataFrame. Nothing is collected: the caller decides whether to write, count or s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanmart.operators import dimensions, facts, ingest, quality, reports, staging
-from chanmart.session import broadcast_if_small, checkpointed, read_table
+from chanmart.operators import dimensions, facts, ingest, quality, reports, staging, trends
+from chanmart.session import broadcast_if_small, checkpointed, new_work_dir, read_table
 
 
 def raw_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -275,3 +275,21 @@ def check_message_engagement(spark: SparkSession, root: str) -> DataFrame:
 def collection_audit(spark: SparkSession, root: str) -> DataFrame:
     """Whether each exported message reached the raw table and has its photo."""
     return reports.collection_audit(read_table(spark, root, "message_exports"), raw_messages(spark, root), read_table(spark, root, "photos"))
+
+
+def add_sender_days(spark: SparkSession, raw_messages: DataFrame, table: str) -> None:
+    """Add the summaries of newly loaded raw rows to ``table``; only dates that get messages are touched."""
+    trends.sender_days(staging.stage_messages(raw_messages)).coalesce(1).write.mode("append").parquet(table)
+
+
+def rolling_active_senders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Weekly and monthly active senders per posting date, answered from stored daily summaries."""
+    if table is None:
+        table = f"{new_work_dir(spark, 'senders')}/sender_days"
+        add_sender_days(spark, read_table(spark, root, "raw_messages"), table)
+    return trends.rolling_active_senders(spark.read.parquet(table))
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that channels use much more than in the month before."""
+    return trends.trending_words(staged(spark, root))

@@ -321,3 +321,24 @@ UNION ALL SELECT 'fct_image_detections', 'table', (SELECT count(*) FROM det)"""
 QUALITY_REPORT = "SELECT check_name, failures, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql})) AS failures" for name, sql in CHECKS.items()
 ) + "\n)"
+
+#: Words whose share of a month's messages rose most against the month before.
+TRENDING_WORDS = r"""
+WITH texts AS (
+  SELECT date_trunc('month', message_date)::DATE AS month, channel_name, message_id, message_text
+  FROM raw_messages WHERE message_id IS NOT NULL AND message_date IS NOT NULL AND message_text IS NOT NULL
+), totals AS (
+  SELECT month, count(DISTINCT (channel_name, message_id)) AS total FROM texts GROUP BY ALL
+), words AS (
+  SELECT DISTINCT month, channel_name, message_id, lower(unnest(regexp_extract_all(message_text, '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM texts
+), used AS (
+  SELECT month, word, count(*) AS n FROM words GROUP BY ALL
+), risen AS (
+  SELECT a.month, a.word, a.n AS messages, a.n / t.total AS share, a.n / t.total - coalesce(b.n, 0) / p.total AS rise,
+    a.n::HUGEINT * p.total - coalesce(b.n, 0)::HUGEINT * t.total AS exact
+  FROM used a JOIN totals t ON t.month = a.month JOIN totals p ON p.month = a.month - INTERVAL 1 MONTH
+  LEFT JOIN used b ON b.word = a.word AND b.month = p.month
+)
+SELECT strftime(month, '%Y-%m') AS year_month, row_number() OVER (PARTITION BY month ORDER BY exact DESC, word)::INTEGER AS rank, word, messages, share, rise
+FROM risen WHERE exact > 0 QUALIFY rank <= 20
+"""

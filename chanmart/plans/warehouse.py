@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chanmart.operators import dimensions, exports, facts, quality, reports, staging
 from chanmart.plans import marts
-from chanmart.plans.lake_load import load_message_lake, next_id_base
+from chanmart.plans.lake_load import append_raw_messages, load_message_lake
 from chanmart.schemas import RAW_MESSAGE_COLUMNS
 from chanmart.session import broadcast_if_small, new_work_dir
 from chanmart.sources.detections_csv import load_detections
@@ -224,8 +224,7 @@ def refresh_from_exports(
     Every CSV line becomes a raw row, repeated lines too. Returns the messages per channel and
     day of the new message fact.
     """
-    rows = exports.csv_to_raw_messages(read_message_csv(spark, csv_root), next_id_base(spark, raw_messages_table))
-    rows.select(RAW_MESSAGE_COLUMNS).write.mode("append").parquet(raw_messages_table)
+    append_raw_messages(spark, exports.csv_to_raw_messages(read_message_csv(spark, csv_root)).select(RAW_MESSAGE_COLUMNS), raw_messages_table)
     raw = spark.read.parquet(raw_messages_table)
     build_warehouse(spark, raw, raw_detections, out_root)
     quality_report(spark, raw, out_root).write.mode("overwrite").parquet(f"{out_root}/quality_report")

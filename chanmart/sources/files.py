@@ -1,14 +1,15 @@
 """Whole-file scans of a folder, with paths relative to the folder.
 
 Spark's ``binaryFile`` source reads every matching file as one row, parallel by file. It
-skips zero-byte files, which loaders must still report, so those are listed separately, in
-parallel on the executors, and added with empty content.
+skips zero-byte files and names that start with '_' or '.', all of which loaders must still report, so
+those are listed and read separately, in parallel on the executors, and added.
 """
 
 from __future__ import annotations
 
 import fnmatch
 import os
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,8 @@ def read_files(
     """One row per file under ``root`` whose name matches ``glob``.
 
     Columns: ``file_path`` relative to ``root``, ``length`` in bytes, ``modified_at`` and
-    ``content``. With ``recursive`` false only files directly in ``root`` are read. With
-    ``include_empty``, zero-byte files appear with empty content.
+    ``content``. With ``recursive`` false only files directly in ``root`` are read. Files with
+    hidden names are included, and with ``include_empty`` zero-byte files, with empty content.
     """
     scan = (
         spark.read.format("binaryFile")
@@ -50,9 +51,8 @@ def read_files(
         F.col("modificationTime").alias("modified_at"),
         F.col("content"),
     )
-    if not include_empty:
-        return files
-    return files.unionByName(empty_files(spark, root, glob, recursive))
+    skipped = skipped_files(spark, root, glob, recursive)
+    return files.unionByName(skipped if include_empty else skipped.where("length > 0"))
 
 
 def _filesystem(root: str):
@@ -65,36 +65,30 @@ def _filesystem(root: str):
     return fs.FileSystem.from_uri(root)
 
 
-def _hidden(name: str) -> bool:
-    # Spark's file scans skip names starting with '_' or '.', so the listing does too.
-    return name.startswith(("_", "."))
+#: Names of files and folders that Spark's file scans leave out.
+HIDDEN = r"\.|_(?![^=]*=)|.*\._COPYING_$"
 
 
-def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = True) -> DataFrame:
-    """Zero-byte files under ``root`` matching ``glob``, with the columns of ``read_files``.
+def skipped_files(spark: SparkSession, root: str, glob: str, recursive: bool = True) -> DataFrame:
+    """Files under ``root`` matching ``glob`` that Spark's file scans skip, with the columns of ``read_files``.
 
-    Spark's file scans drop zero-byte files, so they are listed separately. The driver lists
-    the top of the tree until it has enough folders to spread out; each of those folders is
-    then walked by an executor task, so a lake of millions of files is listed in parallel
-    and only the empty ones come back.
+    These are zero-byte files and all whose name, or a folder's on the way, is hidden. The driver
+    lists the top of the tree until it has enough folders to spread out; each of those is then
+    walked by an executor task, so a lake of millions of files is listed in parallel, and only
+    skipped ones are opened.
     """
     from pyarrow import fs as pafs
 
     filesystem, base = _filesystem(root)
     base = base.rstrip("/")
     local = isinstance(filesystem, pafs.LocalFileSystem)
+    hidden = re.compile(HIDDEN).match
 
-    def empty_match(info) -> bool:
-        return (
-            info.type == pafs.FileType.File
-            and info.size == 0
-            and fnmatch.fnmatchcase(info.base_name, glob)
-            and not _hidden(info.base_name)
-        )
-
-    # The driver expands the tree level by level until there are enough folders to spread
-    # over the executors (a lake often has one or two folders at its root); each level lists
-    # fewer folders than that target, so the driver's share stays small.
+    def is_skipped(info) -> bool:
+        unseen = info.size == 0 or any(map(hidden, info.path[len(base) + 1:].split("/")))
+        return info.type == pafs.FileType.File and unseen and fnmatch.fnmatchcase(info.base_name, glob)
+
+    # Each level lists fewer folders than the target, so the driver's share stays small.
     target = max(1, spark.sparkContext.defaultParallelism * 2)
     direct, folders = [], [base]
     for _ in range(8 if recursive else 1):
@@ -103,52 +97,44 @@ def empty_files(spark: SparkSession, root: str, glob: str, recursive: bool = Tru
         deeper = []
         for folder in folders:
             for info in filesystem.get_file_info(pafs.FileSelector(folder, recursive=False)):
-                if empty_match(info):
-                    direct.append((info.path[len(base) + 1:],))
-                elif info.type == pafs.FileType.Directory and not _hidden(info.base_name):
+                if is_skipped(info):
+                    direct.append(info.path)
+                elif info.type == pafs.FileType.Directory:
                     deeper.append(info.path)
         folders = deeper
         if not folders:
             break
-    found = spark.createDataFrame(direct, "file_path string")
-    if recursive and folders:
-
-        # Runs on executors: it refers to no function of this package, so the workers need
-        # only pandas and pyarrow, not this library, on their path.
-        def walk(batches):
-            import fnmatch as task_fnmatch
-            import os as task_os
-
-            import pandas as pd
-            from pyarrow import fs as task_fs
-
-            if local:
-                task_filesystem = task_fs.LocalFileSystem()
-            else:
-                task_filesystem, _ = task_fs.FileSystem.from_uri(root)
-            for batch in batches:
-                out = []
-                for folder in batch["folder"]:
-                    for info in task_filesystem.get_file_info(task_fs.FileSelector(folder, recursive=True)):
-                        rel = info.path[len(base) + 1:]
-                        if (
-                            info.type == task_fs.FileType.File
-                            and info.size == 0
-                            and task_fnmatch.fnmatchcase(info.base_name, glob)
-                            and not any(part.startswith(("_", ".")) for part in rel.split(task_os.sep if local else "/"))
-                        ):
-                            out.append(rel)
-                yield pd.DataFrame({"file_path": out}, dtype=object)
-
-        listing = spark.createDataFrame([(f,) for f in folders], "folder string")
-        listing = listing.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
-        found = found.unionByName(listing.mapInPandas(walk, "file_path string"))
-    return found.select(
-        "file_path",
-        F.lit(0).cast("long").alias("length"),
-        F.lit(None).cast("timestamp").alias("modified_at"),
-        F.lit(b"").cast("binary").alias("content"),
-    )
+    found = [(path, False) for path in direct] + [(path, True) for path in folders if recursive]
+
+    # Runs on executors: it refers to no function of this package, so the workers need
+    # only pyarrow, not this library, on their path.
+    def read(batches):
+        import fnmatch as task_fnmatch
+        import re as task_re
+
+        import pyarrow as pa
+        from pyarrow import fs as task_fs
+
+        task_filesystem = task_fs.LocalFileSystem() if local else task_fs.FileSystem.from_uri(root)[0]
+        task_hidden = task_re.compile(hidden_names).match
+        for batch in batches:
+            for path, is_folder in zip(*(batch.column(c).to_pylist() for c in ("path", "is_folder"))):
+                for info in task_filesystem.get_file_info(task_fs.FileSelector(path, recursive=True)) if is_folder else [task_filesystem.get_file_info(path)]:
+                    name = info.path[len(base) + 1:]
+                    unseen = info.size == 0 or any(map(task_hidden, name.split("/")))
+                    if info.type == task_fs.FileType.File and unseen and task_fnmatch.fnmatchcase(info.base_name, glob):
+                        with task_filesystem.open_input_stream(info.path) as stream:
+                            content = stream.read()
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([name]), pa.array([len(content)]), pa.array([info.mtime_ns // 1000], pa.int64()), pa.array([content], pa.binary())],
+                            ["file_path", "length", "modified", "content"],
+                        )
+
+    hidden_names = HIDDEN
+    listing = spark.createDataFrame(found, "path string, is_folder boolean")
+    listing = listing.repartition(max(1, min(len(found), spark.sparkContext.defaultParallelism)))
+    files = listing.mapInArrow(read, "file_path string, length long, modified long, content binary")
+    return files.select("file_path", "length", F.timestamp_micros("modified").alias("modified_at"), "content")
 
 
 def hadoop_folder(spark: SparkSession, path: str):

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chanmart.operators import ingest, staging
+from chanmart.plans.lake_load import table_exists
 from chanmart.schemas import RAW_DETECTIONS, RAW_MESSAGES
 from chanmart.session import settings
-from chanmart.sources.files import _root_path, empty_files
+from chanmart.sources.files import _root_path, skipped_files
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -104,14 +105,6 @@ def detection_counts_stream(
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def lake_ingest_stream(
     spark: SparkSession,
     lake_root: str,
@@ -127,8 +120,8 @@ def lake_ingest_stream(
     The file source records taken files in the checkpoint. Each batch writes its raw rows
     and audit rows into a slot named by the batch id, replacing any earlier attempt of the
     same batch, and records the highest id it used in a small ledger, from which the next
-    batch continues the ids. Zero-byte files, which yield no rows, are found by listing the
-    lake on the executors and recorded once as failed.
+    batch continues the ids. Files that the source skips, empty ones and hidden names, are found by
+    listing the lake on the executors and taken up with the next batch.
     """
     reader = (
         spark.readStream.format("binaryFile")
@@ -151,23 +144,18 @@ def lake_ingest_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         base = id_floor
-        try:
+        if table_exists(session, ledger):
             earlier = session.read.parquet(ledger).where(F.col("batch") < batch_id).agg(F.max("last_id")).first()[0]
             base = max(base, int(earlier or 0))
-        except Exception:
-            pass
-        parsed = ingest.parse_lake_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # The stream never shows zero-byte files and hidden names; list them and take up each once.
+        skipped = skipped_files(session, lake_root, "*.json").select("file_path", "content")
+        if table_exists(session, audit_table):
+            recorded = session.read.parquet(audit_table).where(F.col("batch") != batch_id).select("file_path")
+            skipped = skipped.join(recorded, "file_path", "left_anti")
+        parsed = ingest.parse_lake_files(batch.unionByName(skipped)).persist(StorageLevel.MEMORY_AND_DISK)
         rows = ingest.with_load_ids(ingest.lake_messages(parsed), base)
         rows.write.mode("overwrite").parquet(f"{raw_table}/batch={batch_id}")
         audit = ingest.load_audit(parsed)
-        # Zero-byte files give the stream no rows; list them and record each once as failed.
-        empty = empty_files(session, lake_root, "*.json").select("file_path")
-        if _exists(session, audit_table):
-            recorded = session.read.parquet(audit_table).where(F.col("batch") != batch_id).select("file_path")
-            empty = empty.join(recorded, "file_path", "left_anti")
-        audit = audit.unionByName(
-            empty.select("file_path", F.lit("failed").alias("status"), F.lit(0).cast("long").alias("rows"))
-        )
         audit.write.mode("overwrite").parquet(f"{audit_table}/batch={batch_id}")
         parsed.unpersist()
         last = session.read.parquet(f"{raw_table}/batch={batch_id}").agg(F.max("id")).first()[0]

@@ -31,6 +31,7 @@ CASES = {
     "topic_share_by_channel": (marts.topic_share_by_channel, marts_sql.TOPIC_SHARE_BY_CHANNEL),
     "latest_per_channel": (marts.latest_per_channel, marts_sql.LATEST_PER_CHANNEL),
     "media_paths": (marts.media_paths, marts_sql.MEDIA_PATHS),
+    "trending_words": (marts.trending_words, marts_sql.TRENDING_WORDS),
     "duplicate_raw_loads": (marts.duplicate_raw_loads, marts_sql.DUPLICATE_RAW_LOADS),
 }
 CASES.update({name: (getattr(marts, name), sql) for name, sql in marts_sql.CHECKS.items()})
