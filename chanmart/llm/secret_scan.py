@@ -1,7 +1,8 @@
 """Secrets in documents: known forms, and strings that compression cannot explain.
 
 Besides passwords in assignments, access keys and long hexadecimal numbers, any longer string
-with a digit that stands close behind a word like "secret" is a candidate. Its novelty is the number
+that stands near a word like "secret" is a candidate, unless it is written like a plain word: without
+digits, and with capitals at one place at most. Its novelty is the number
 of bytes by which it makes the surrounding text longer once compressed, with a dictionary of
 common identifiers at hand. Words, paths, version names and repeated strings cost little; random
 keys cost nearly their whole information and are reported.
@@ -25,13 +26,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+UNLIKE_WORDS = re.compile(r"[0-9]|[a-z][A-Z].*[a-z][A-Z]")
 SENSITIVE = re.compile(r"passw|secret|token|key|auth|credential|private|bearer|signature", re.ASCII | re.IGNORECASE)
-#: Characters before a candidate in which a sensitive word must stand, and on each side that it is compressed with.
+#: Characters on each side of a candidate in which a sensitive word must stand, and that it is compressed with.
 REACH = 40
 AROUND = 300
-#: Compressed bytes for each character from which a candidate is new; random base-64 text takes about 0.75, hexadecimal 0.5.
-NOVELTY = 0.55
+#: Short random keys add a byte for each character but up to LOST; in long ones the coder finds that
+#: only 64 characters occur, and they add at least a share of NOVELTY. Names made of words add less.
+LOST = 5
+NOVELTY = 0.75
 #: Common parts of identifiers, paths and settings.
 IDENTIFIERS = (
     "access account address admin api application args array auth author base64 begin bearer body boolean buffer bytes cache callback certificate "
@@ -48,7 +51,7 @@ IDENTIFIERS = (
 
 
 class Novelty:
-    """Bytes that a string adds to its surroundings when compressed."""
+    """Bytes that a string adds to its surroundings when compressed with them."""
 
     def __init__(self):
         import zstandard
@@ -56,9 +59,14 @@ class Novelty:
         words = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(level=6, dict_data=words, write_content_size=False).compress
 
-    def __call__(self, text: str, start: int, end: int) -> float:
+    def __call__(self, text: str, start: int, end: int) -> int:
         around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode()
-        return (len(self.compress(around + text[start:end].encode())) - len(self.compress(around))) / (end - start)
+        return len(self.compress(around + text[start:end].encode())) - len(self.compress(around))
+
+
+def is_random(length: int, added: float) -> bool:
+    """Whether a string of ``length`` characters that adds ``added`` bytes is as new as a random key."""
+    return added >= min(length - LOST, NOVELTY * length + LOST)
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -73,13 +81,20 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_strings(text: str, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Incompressible strings behind a sensitive word that no known form overlaps."""
-    found = []
+    """Incompressible strings near a sensitive word that no known form, in order of their starts, overlaps."""
+    found, following, reached = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        if DIGIT.search(m[0]) and SENSITIVE.search(text, max(0, m.start() - REACH), m.start()):
-            free = all(end <= m.start() or start >= m.end() for start, _, end in known)
-            if free and novelty(text, m.start(), m.end()) >= NOVELTY:
-                found.append((m.start(), 3, m.end()))
+        start, end = m.span()
+        while following < len(known) and known[following][0] < end:
+            reached = max(reached, known[following][2])
+            following += 1
+        if reached > start or not UNLIKE_WORDS.search(m[0]):
+            continue
+        near = SENSITIVE.search(text, max(0, start - REACH), start)
+        # Plain numbers are keys only behind a word that says so.
+        near = near or not m[0].isdigit() and SENSITIVE.search(text, end, end + REACH)
+        if near and is_random(end - start, novelty(text, start, end)):
+            found.append((start, 3, end))
     return found
 
 
