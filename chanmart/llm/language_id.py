@@ -19,13 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanmart.llm.words import LOWER, list_array, mix, text_bytes, text_slices
 from chanmart.session import broadcast_if_small
 
-#: Texts of each language that the model is fitted on, at most.
+#: Texts of each language that the model is fitted on, at most, give or take the hash's unevenness.
 TEXTS_PER_LANGUAGE = 1_000
 #: Subwords share this many embeddings, so a text of any length takes at most as many entries in the sample.
 BUCKET_BITS = 14
@@ -170,11 +170,12 @@ def fit(languages: np.ndarray, firsts: np.ndarray, buckets: np.ndarray, shares:
 def train(texts: DataFrame) -> LanguageModel | None:
     """Fit a model to ``doc_id``, ``text`` and ``language``; None if no row has all three.
 
-    Of each language, TEXTS_PER_LANGUAGE texts are taken in the order of a hash of their ids.
+    Of each language about TEXTS_PER_LANGUAGE texts are taken at most, evenly by a hash of their ids.
     """
     rows = texts.where("doc_id is not null and text is not null and language is not null")
-    order = Window.partitionBy("language").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    portions = rows.groupBy("language").agg(F.ceil(F.count("*") / TEXTS_PER_LANGUAGE).alias("portions"))
+    portion = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.col("portions"))
+    chosen = rows.select("doc_id", "language").join(broadcast_if_small(portions), "language").where(portion == 0)
     chosen = broadcast_if_small(chosen.select("doc_id", "language").distinct())
     sample = rows.select("doc_id", "language", "text").join(chosen, ["doc_id", "language"]).select("language", "text")
     table = sample.mapInArrow(_features, "language string, buckets array<smallint>, shares array<float>").toArrow().combine_chunks()
