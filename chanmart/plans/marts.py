@@ -7,7 +7,7 @@ DataFrame. Nothing is collected: the caller decides whether to write, count or s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanmart.operators import dimensions, facts, ingest, quality, reports, staging, trends
+from chanmart.operators import dimensions, facts, identity, ingest, quality, reports, staging, trends
 from chanmart.session import broadcast_if_small, checkpointed, new_work_dir, read_table
 
 
@@ -293,3 +293,8 @@ def rolling_active_senders(spark: SparkSession, root: str, table: str | None = N
 def trending_words(spark: SparkSession, root: str) -> DataFrame:
     """Words that channels use much more than in the month before."""
     return trends.trending_words(staged(spark, root))
+
+
+def unify_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel name and id with the current name and all messages of its channel."""
+    return identity.unify_channels(dim_channels(spark, root))

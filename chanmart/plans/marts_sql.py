@@ -148,6 +148,20 @@ STAGE_MESSAGES = _with(STAGED) + f"SELECT {STAGED_COLUMNS} FROM stg"
 
 DIM_CHANNELS_SQL = _with(STAGED, DIM_CHANNELS) + "SELECT * FROM dimc"
 
+UNIFY_CHANNELS = "WITH RECURSIVE " + _with(STAGED, DIM_CHANNELS).strip().removeprefix("WITH") + """,
+pairs AS (SELECT row_number() OVER () AS pair, * FROM dimc),
+linked(a, b) AS (
+  SELECT pair, pair FROM pairs
+  UNION
+  SELECT linked.a, q.pair FROM linked JOIN pairs p ON p.pair = linked.b
+  JOIN pairs q ON (p.channel_key = q.channel_key AND p.channel_key <> 'unknown') OR p.channel_id = q.channel_id)
+SELECT p.channel_key, p.channel_id,
+       coalesce(first(q.channel_key ORDER BY q.last_message_date DESC NULLS LAST, q.channel_key)
+                  FILTER (WHERE q.channel_key <> 'unknown'), 'unknown') AS current_name,
+       CAST(sum(q.total_messages) AS BIGINT) AS channel_messages
+FROM pairs p JOIN linked ON linked.a = p.pair JOIN pairs q ON q.pair = linked.b
+GROUP BY p.pair, p.channel_key, p.channel_id"""
+
 DATE_SPINE = _with(STAGED) + "SELECT DISTINCT message_date AS date_key FROM stg WHERE message_date IS NOT NULL"
 
 DAILY_STATS = _with(STAGED, DAILY) + "SELECT * FROM daily"

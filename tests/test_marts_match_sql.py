@@ -13,6 +13,7 @@ CASES = {
     "daily_stats": (marts.daily_stats, marts_sql.DAILY_STATS),
     "dim_dates": (marts.dim_dates, marts_sql.DIM_DATES_SQL),
     "dim_senders": (marts.dim_senders, marts_sql.DIM_SENDERS),
+    "unify_channels": (marts.unify_channels, marts_sql.UNIFY_CHANNELS),
     "channel_engagement": (marts.channel_engagement, marts_sql.CHANNEL_ENGAGEMENT),
     "fct_messages": (marts.fct_messages, marts_sql.FCT_MESSAGES),
     "fct_messages_channel_scoped": (marts.fct_messages_channel_scoped, marts_sql.FCT_MESSAGES_CHANNEL_SCOPED),
