@@ -88,15 +88,15 @@ def run_detector(photos: DataFrame, detector_factory: DetectorFactory) -> DataFr
     return photos.select("image_filename", "image_path", "message_id", "content").mapInPandas(infer, PER_PHOTO)
 
 
-def explode_detections(per_photo: DataFrame, class_names: list[str]) -> DataFrame:
-    """One row per box: message number, photo, class name, score and corners.
+def explode_detections(per_photo: DataFrame, class_names: list[str], keep: Iterable[str] = ()) -> DataFrame:
+    """One row per box: message number, photo, class name, score and corners, then the photo's columns ``keep``.
 
     Class ids index ``class_names`` from 0; an id outside it keeps the id as text. A photo
     with no boxes gives no row.
     """
     names = F.array(*[F.lit(n) for n in class_names])
     boxes = per_photo.select(
-        "message_id", "image_filename", "image_path", F.explode("boxes").alias("b")
+        "message_id", "image_filename", "image_path", *keep, F.explode("boxes").alias("b")
     )
     class_id = F.col("b.class_id")
     name = F.when(
@@ -109,6 +109,7 @@ def explode_detections(per_photo: DataFrame, class_names: list[str]) -> DataFram
         name.alias("detected_object_class"),
         F.col("b.confidence").alias("confidence_score"),
         F.array(F.col("b.box")).alias("bbox"),
+        *keep,
     )
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from chanmart.functions.paths import base_name, photo_message_id
 from chanmart.operators import detection, facts
+from chanmart.plans.lake_load import table_exists
 from chanmart.plans.warehouse import materialize
-from chanmart.session import settings
+from chanmart.session import broadcast_if_small, settings
 from chanmart.sources.detections_csv import load_detections, write_detections_csv
 
 #: Photos that a task hands to the detector at a time; at 1 MB each they take 64 MB.
 PHOTOS_AT_ONCE = 64
+RESULTS = "digest string, boxes array<struct<class_id:int, confidence:double, box:array<double>>>, detected_in_run int"
 MANIFEST = "message_id long, image_path string, detected_object_class string, confidence_score double"
 
 
@@ -76,3 +78,43 @@ def export_manifest_detections(
     per_photo = detected(detection.named_photos(pairs, photos), detector_factory, out_root)
     detection.manifest_rows(pairs, per_photo, class_names).write.mode("overwrite").json(f"{out_root}/manifest")
     return spark.read.schema(MANIFEST).json(f"{out_root}/manifest")
+
+
+def detect_new_photos(
+    spark: SparkSession, photos: DataFrame, detector_factory: detection.DetectorFactory, class_names: list[str], results_table: str, run: int, out_root: str
+) -> DataFrame:
+    """Detect objects only in photos whose bytes no earlier run detected, then replace the raw detections.
+
+    ``photos`` has ``file_path`` (unique) and ``content``; those without a message number in their
+    name are left out. ``results_table`` keeps the boxes of each content by its SHA-256, with the
+    number of the ``run`` that found them: equal bytes under another name are not detected
+    again. It belongs to one detector; give a new model a table of its own. Photos that the
+    detector fails on are listed in ``out_root/failed_photos`` with the error and tried again by the next run.
+
+    Replaces ``out_root/image_detections`` with the boxes of all given photos, and returns these
+    rows with ``detected_in_run``.
+    """
+    name = base_name(F.col("file_path"))
+    numbered = photos.select(
+        F.col("file_path").alias("image_path"), name.alias("image_filename"), photo_message_id(name).alias("message_id"), "content"
+    ).where("message_id IS NOT NULL")
+    digest = F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("digest")
+    named = materialize(numbered.select("image_path", "image_filename", "message_id", digest), "photo_digests", "table", out_root)
+
+    # From here on only paths and digests are joined; bytes are read again for new contents alone.
+    new = named.groupBy("digest").agg(F.min("image_path").alias("image_path"))
+    if table_exists(spark, results_table):
+        new = new.join(spark.read.parquet(results_table), "digest", "left_anti")
+    new = materialize(new, "new_photos", "table", out_root)
+    chosen = numbered.join(broadcast_if_small(new.select("image_path")), "image_path", "left_semi")
+    with settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(PHOTOS_AT_ONCE)):
+        found = materialize(detection.run_detector(chosen, detector_factory), "photo_detections", "table", out_root)
+    found = found.join(new, "image_path").select("digest", "boxes", "error", F.lit(run).cast("int").alias("detected_in_run"))
+    materialize(named.join(found.where("error IS NOT NULL"), "digest").select("image_path", "error"), "failed_photos", "table", out_root)
+    found.where("error IS NULL").drop("error").write.mode("append").parquet(results_table)
+
+    results = spark.read.schema(RESULTS).parquet(results_table)
+    rows = detection.explode_detections(named.join(results, "digest"), class_names, ["detected_in_run"]).drop("image_path")
+    rows = materialize(rows, "detections_by_run", "table", out_root)
+    materialize(rows.drop("detected_in_run"), "image_detections", "table", out_root)
+    return rows
