@@ -75,12 +75,12 @@ def _shared_shingles(size):
         hasher, seen, counts, fresh = WordHasher(), np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
         def merged():
-            values = np.concatenate([seen, *fresh])
-            weights = np.concatenate([counts, *(np.ones(len(x), np.int64) for x in fresh)])
-            order = np.argsort(values)
-            values, weights = values[order], weights[order]
-            first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
-            return values[first], np.add.reduceat(weights, first) if len(first) else weights
+            # Only the new shingles are sorted; the many seen before are copied once.
+            values, times = np.unique(np.concatenate([seen[:0], *fresh]), return_counts=True)
+            at = np.searchsorted(seen, values)
+            known = seen[np.minimum(at, len(seen) - 1)] == values if len(seen) else np.zeros(len(values), bool)
+            counts[at[known]] += times[known]
+            return np.insert(seen, at[~known], values[~known]), np.insert(counts, at[~known], times[~known])
 
         def rows():
             often = counts >= LOCALLY_FREQUENT
@@ -88,7 +88,7 @@ def _shared_shingles(size):
 
         for batch in text_slices(batches):
             fresh.append(shingle_sets(batch.column("text"), hasher, size)[0])
-            if sum(map(len, fresh)) > 1_000_000:
+            if sum(map(len, fresh)) > 300_000:
                 seen, counts = merged()
                 fresh.clear()
                 if len(seen) > 3_000_000:

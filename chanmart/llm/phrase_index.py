@@ -24,7 +24,7 @@ WINDOW = 10
 #: Words of test items that are searched for at once; more take further passes over the index.
 PHRASE_WORDS = 2_000_000
 #: Text bytes in a block of the index.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Places left free between the documents of a block, so that no window spans two.
 GAP = 1_000
 
@@ -58,7 +58,7 @@ def _postings(batches):
 def build_index(docs: DataFrame) -> DataFrame:
     """Positional index of ``docs`` (``doc_id``, ``text``), stored in the shared folder; one row per block of documents."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return saved(rows.mapInArrow(_postings, INDEX), "phrase-index")
+    return saved(rows.mapInArrow(_postings, INDEX), "phrase-index", large_rows=True)
 
 
 class Phrases:

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from chanmart.session import broadcast_if_small, new_work_dir
 
+#: Parquet settings for rows of a megabyte or more. By default a file's first hundred rows are
+#: held in memory before their size is looked at, and readers take up whole row groups.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 #: Folders of the tables that ``saved`` wrote in this process.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later steps read only the columns they need, and a lost executor costs no recomputation.
+    With ``large_rows`` few rows are in memory at a time, both here and in later steps.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **(LARGE_ROWS if large_rows else {})).parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
