@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chanmart.operators import ingest, staging
 from chanmart.plans.lake_load import table_exists
 from chanmart.schemas import RAW_DETECTIONS, RAW_MESSAGES
-from chanmart.session import settings
-from chanmart.sources.files import _root_path, skipped_files
+from chanmart.session import session_with, settings
+from chanmart.sources.files import _root_path, skipped_files, small_files
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -124,7 +124,7 @@ def lake_ingest_stream(
     listing the lake on the executors and taken up with the next batch.
     """
     reader = (
-        spark.readStream.format("binaryFile")
+        session_with(spark, **small_files(spark)).readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("pathGlobFilter", "*.json")
         .option("recursiveFileLookup", "true")

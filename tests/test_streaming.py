@@ -89,3 +89,17 @@ def test_lake_stream_takes_each_file_once(spark):
     assert len(audit_rows) == len(audit)
     assert audit == {"2024-01-01/a.json": "loaded", "2024-01-01/b.json": "loaded",
                      "2024-01-02/a.json": "loaded", "2024-01-02/bad.json": "failed", "2024-01-02/empty.json": "failed"}
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    """What tasks report to the driver must not grow with each file; these empty arrays are made up for the test."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    for i in range(tasks + 40):
+        (tmp_path / "lake" / f"day-{i}").mkdir(parents=True)
+        (tmp_path / "lake" / f"day-{i}" / "a.json").write_text("[]")
+    query = jobs.lake_ingest_stream(spark, str(tmp_path / "lake"), str(tmp_path / "raw"), str(tmp_path / "audit"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup(str(query.runId)) for stage in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= tasks
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == tasks + 40
