@@ -3,7 +3,7 @@
 The detector is supplied by the caller as a picklable factory: ``factory()`` returns a
 callable taking the photo's bytes and returning boxes ``(class_id, confidence, [x1, y1, x2,
 y2])``. The factory runs once per task, so a model is loaded once per partition, and photos
-stream through in small Arrow batches; the image bytes never cross a shuffle. A photo the
+stream through in small Arrow batches. A photo the
 detector cannot read yields a row with its error and no boxes.
 """
 

@@ -23,11 +23,21 @@ RESULTS = "digest string, boxes array<struct<class_id:int, confidence:double, bo
 MANIFEST = "message_id long, image_path string, detected_object_class string, confidence_score double"
 
 
-def detected(photos: DataFrame, detector_factory: detection.DetectorFactory, out_root: str) -> DataFrame:
-    """The detector's output for every photo, stored under ``out_root`` next to the table of failed photos."""
+def inferred(photos: DataFrame, detector_factory: detection.DetectorFactory, out_root: str) -> DataFrame:
+    """Every photo's boxes or error, stored as ``out_root/photo_detections``.
+
+    Detection takes far longer than moving a photo, so photos are first dealt evenly to several
+    tasks a core: those of a few large files would otherwise keep a few tasks busy alone.
+    """
     spark = photos.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(PHOTOS_AT_ONCE)):
-        per_photo = materialize(detection.run_detector(photos, detector_factory), "photo_detections", "table", out_root)
+        return materialize(detection.run_detector(photos.repartition(tasks, "image_path"), detector_factory), "photo_detections", "table", out_root)
+
+
+def detected(photos: DataFrame, detector_factory: detection.DetectorFactory, out_root: str) -> DataFrame:
+    """The detector's output for every photo, stored under ``out_root`` next to the table of failed photos."""
+    per_photo = inferred(photos, detector_factory, out_root)
     failed = materialize(per_photo.where("error IS NOT NULL").select("image_path", "error"), "failed_photos", "table", out_root)
     failures = failed.count()
     if failures and failures == per_photo.count():
@@ -107,8 +117,7 @@ def detect_new_photos(
         new = new.join(spark.read.parquet(results_table), "digest", "left_anti")
     new = materialize(new, "new_photos", "table", out_root)
     chosen = numbered.join(broadcast_if_small(new.select("image_path")), "image_path", "left_semi")
-    with settings(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(PHOTOS_AT_ONCE)):
-        found = materialize(detection.run_detector(chosen, detector_factory), "photo_detections", "table", out_root)
+    found = inferred(chosen, detector_factory, out_root)
     found = found.join(new, "image_path").select("digest", "boxes", "error", F.lit(run).cast("int").alias("detected_in_run"))
     materialize(named.join(found.where("error IS NOT NULL"), "digest").select("image_path", "error"), "failed_photos", "table", out_root)
     found.where("error IS NULL").drop("error").write.mode("append").parquet(results_table)

@@ -45,3 +45,12 @@ def test_contents_are_detected_once(spark, tmp_path):
     assert {row.image_path for row in failed} == {"a/@x_3.jpg", "b/@x_7.jpg"} and "unreadable" in failed[0].error
     assert spark.read.parquet(str(tmp_path / "run-2" / "image_detections")).count() == expected.total()
     assert run(3, second) == (expected, [b"bad"])
+
+
+def test_photos_of_one_file_are_dealt_to_several_tasks(spark, tmp_path):
+    """Made-up photos in one partition."""
+    (tmp_path / "log").mkdir()
+    photos = spark.createDataFrame([(f"@x_{i}.jpg", b"%d" % i) for i in range(40)], "file_path string, content binary").coalesce(1)
+    detect_new_photos(spark, photos, make_length_detector(str(tmp_path / "log")), ["zero", "one"], str(tmp_path / "results"), 1, str(tmp_path / "run"))
+    found = spark.read.parquet(str(tmp_path / "run" / "photo_detections"))
+    assert found.count() == 40 and len(found.inputFiles()) > 4
