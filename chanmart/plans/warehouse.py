@@ -42,6 +42,15 @@ def materialize(df: DataFrame, name: str, kind: str, out_root: str | None = None
     return df.sparkSession.read.parquet(f"{out_root}/{name}")
 
 
+def spread(staged: DataFrame) -> DataFrame:
+    """``staged`` dealt evenly to all tasks.
+
+    A channel id with many names gives each of its messages as many fact rows, and such
+    messages tend to stand in the same files.
+    """
+    return staged.repartition("message_key")
+
+
 def build_warehouse(
     spark: SparkSession, raw_messages: DataFrame, raw_detections: DataFrame, out_root: str
 ) -> DataFrame:
@@ -55,7 +64,7 @@ def build_warehouse(
     # Facts are sorted within files by channel and time, so reports filtering on a channel
     # skip row groups by their min/max statistics.
     fact = materialize(
-        facts.message_facts(facts.fct_messages(staged, broadcast_if_small(channels), broadcast_if_small(dates))),
+        facts.message_facts(facts.fct_messages(spread(staged), broadcast_if_small(channels), broadcast_if_small(dates))),
         "fct_messages",
         "table",
         out_root,
@@ -82,7 +91,7 @@ def quality_checks(spark: SparkSession, raw_messages: DataFrame, out_root: str)
     staged = staging.stage_messages(raw_messages, facts.RAW_COUNTERS)
     full = facts.fct_messages_full(
         facts.fct_messages(
-            staged, broadcast_if_small(marts["dim_channels"]), broadcast_if_small(marts["dim_dates"])
+            spread(staged), broadcast_if_small(marts["dim_channels"]), broadcast_if_small(marts["dim_dates"])
         )
     )
     checks = quality.key_checks(raw_messages, marts["dim_channels"], marts["dim_dates"], lambda: marts["fct_messages"])
@@ -103,7 +112,7 @@ def quality_report(spark: SparkSession, raw_messages: DataFrame, out_root: str)
     fact, channels, dates = marts["fct_messages"], marts["dim_channels"], marts["dim_dates"]
     staged = staging.stage_messages(raw_messages, facts.RAW_COUNTERS)
     full = facts.fct_messages_full(
-        facts.fct_messages(staged, broadcast_if_small(channels), broadcast_if_small(dates))
+        facts.fct_messages(spread(staged), broadcast_if_small(channels), broadcast_if_small(dates))
     )
 
     def null(name: str):

@@ -8,9 +8,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from chanmart.plans import marts, marts_sql
+from chanmart.plans.warehouse import build_warehouse
 from chanmart.schemas import RAW_DETECTIONS, RAW_MESSAGES
+from chanmart.session import settings
 
 from compare import assert_same_rows
 
@@ -87,3 +90,15 @@ def test_aggregates_stay_exact_under_skew(spark, skewed_root, skew_settings, nam
         assert_same_rows(marts.latest_per_channel(spark, skewed_root), skewed_root, marts_sql.LATEST_PER_CHANNEL)
         return
     assert_same_rows(getattr(marts, name)(spark, skewed_root), skewed_root, sql[name])
+
+
+def test_messages_of_an_id_with_many_names_are_spread(spark, tmp_path):
+    """Made-up messages of one channel id under 20 names, in one file: each gives 20 fact rows."""
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, i, f"name{i % 20}", -1, 1, "u", "text", day, False, None, 0, 0, 0, "{}", day) for i in range(400)]
+    detections = spark.createDataFrame([], RAW_DETECTIONS)
+    with settings(spark, spark__sql__adaptive__coalescePartitions__enabled="false"):
+        build_warehouse(spark, spark.createDataFrame(rows, RAW_MESSAGES).coalesce(1), detections, str(tmp_path))
+    fact = spark.read.parquet(str(tmp_path / "fct_messages"))
+    sizes = [row["count"] for row in fact.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400 * 20 and max(sizes) < 400 * 20 / 3
